@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import models as M
 from tessera.operators import sports as S
+from tessera.plans.stored import model_for
 from tessera.sources.tables import read_table
 
 
@@ -106,3 +109,67 @@ SELECT CAST(round(shotDistance, 0) AS DOUBLE) AS ShotDistRound0, count(*) AS num
        count_if(isGoal) AS numGoals, count_if(isGoal) / count(*) AS goalPct
 FROM f WHERE shotDistance <= 50 GROUP BY 1 ORDER BY 1
 """
+
+
+# --- models -------------------------------------------------------------------------------------------
+
+TOURNEY_SPEC = M.FeatureSpec(
+    numeric=S.STAT_COLUMNS + [f"opp_{c}" for c in S.STAT_COLUMNS] + S.DIFF_NAMES,
+    categorical=["seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa"])
+SEED_SPEC = M.FeatureSpec(numeric=[], categorical=["seed", "opponent_seed"])
+HOLDOUT_SEASON = 2024
+
+
+def _matchups(spark: SparkSession, root: str) -> DataFrame:
+    return S.matchup_features(S.mirror_outcomes(read_table(spark, root, "tourney_games")),
+                              read_table(spark, root, "team_stats"))
+
+
+def _tourney_model(spark: SparkSession, root: str):
+    rows = _matchups(spark, root)
+
+    def train():
+        model = M.fit_classifier(rows.filter(F.col("season").between(2014, HOLDOUT_SEASON - 1)), "label", "win",
+                                 TOURNEY_SPEC)
+        scored = M.predict_proba(model, rows.filter(F.col("season") == HOLDOUT_SEASON))
+        return model, M.classification_metrics(scored, (F.col("label") == "win").cast("double"))
+
+    return model_for(spark, "tourney_model", root, train)
+
+
+def tourney_model(spark: SparkSession, root: str) -> DataFrame:
+    """Win/loss classifier on matchup features; metrics on the held-out 2024 season, stored with the model."""
+    _, metrics = _tourney_model(spark, root)
+    return M.metrics_frame(spark, metrics, M.CLASSIFIER_METRICS)
+
+
+def tourney_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted outcome and win probability of every 2024 mirrored row."""
+    model, _ = _tourney_model(spark, root)
+    scored = M.predict_proba(model, _matchups(spark, root).filter(F.col("season") == HOLDOUT_SEASON), "prob_win")
+    return scored.select("game_id", "label",
+                         F.when(F.col("prob_win") >= 0.5, "win").otherwise("loss").alias("predicted_label"),
+                         "prob_win")
+
+
+def seed_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights of a seeds-only win classifier, per input and per seed value."""
+    rows = S.mirror_outcomes(read_table(spark, root, "tourney_games")).filter(F.col("season") < HOLDOUT_SEASON)
+    model, _ = model_for(spark, "seed_model", root,
+                         lambda: (M.fit_classifier(rows, "label", "win", SEED_SPEC), {}))
+    return M.weights(spark, model)
+
+
+XG_SPEC = M.FeatureSpec(numeric=["shotDistance", "shotAngle"], categorical=["shotType"])
+
+
+def expected_goals(spark: SparkSession, root: str, holdout: str = "World Invitational") -> DataFrame:
+    """Expected-goals model fitted outside one competition, scoring every shot of that competition."""
+    shots = S.shot_features(read_table(spark, root, "match_events")).filter(F.col("shotDistance").isNotNull())
+    matches = read_table(spark, root, "soccer_matches").select(F.col("wyId").alias("matchId"), "competitionName")
+    rows = shots.join(matches, "matchId").filter(F.col("competitionName").isNotNull())
+    model, _ = model_for(spark, f"expected_goals_{holdout}", root,
+                         lambda: (M.fit_classifier(rows.filter(F.col("competitionName") != holdout), "isGoal",
+                                                   True, XG_SPEC), {}))
+    scored = M.predict_proba(model, rows.filter(F.col("competitionName") == holdout), "xg")
+    return scored.select("id", "isGoal", "xg")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import models as M
 from tessera.operators import trips as T
+from tessera.plans.stored import model_for
 from tessera.sources.ingest import ingest_trips
 from tessera.sources.store import TableStore, fresh_name
 from tessera.sources.tables import read_table
@@ -94,3 +97,36 @@ WHERE pickup_datetime >= TIMESTAMPTZ '2014-01-01 00:00:00+00' AND pickup_datetim
   AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
   AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
 """
+
+
+# --- models -------------------------------------------------------------------------------------------
+
+FARE_SPEC = M.FeatureSpec(numeric=["hourofday", "pickuplon", "pickuplat", "dropofflon", "dropofflat", "passengers"],
+                          categorical=["dayofweek"])
+DISPLACEMENT_SPEC = M.FeatureSpec(numeric=FARE_SPEC.numeric + ["euclidean", "londiff", "latdiff"],
+                                  categorical=["dayofweek"])
+
+
+def _fit_and_score(rows: DataFrame, spec: M.FeatureSpec):
+    rows = rows.filter(F.col("total_fare").isNotNull())
+    model = M.fit_regressor(rows.filter(F.col("bucket") == 1), "total_fare", spec)
+    scored = M.predict_value(model, rows.filter(F.col("bucket") == 2))
+    return model, M.regression_metrics(scored, "total_fare")
+
+
+def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    """Linear fare regression trained on bucket 1; error on bucket 2. The model is stored with its metrics."""
+    rows = T.fare_features(read_table(spark, root, TRIPS))
+    _, metrics = model_for(spark, "fare_model", root, lambda: _fit_and_score(rows, FARE_SPEC))
+    return M.metrics_frame(spark, metrics, M.REGRESSOR_METRICS)
+
+
+def fare_model_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline against displacement fare models on the same clean held-out trips."""
+    rows = T.clean_trip_features(read_table(spark, root, TRIPS), with_bucket=True)
+    frames = []
+    for name, spec in [("baseline", FARE_SPEC), ("displacement", DISPLACEMENT_SPEC)]:
+        _, metrics = model_for(spark, f"fare_model_{name}", root,
+                               lambda spec=spec: _fit_and_score(rows, spec))
+        frames.append(M.metrics_frame(spark, metrics, ["mean_squared_error", "rmse"], {"model_name": name}))
+    return frames[0].unionByName(frames[1]).select("model_name", "mean_squared_error", "rmse")

@@ -8,8 +8,11 @@ compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import models as M
 from tessera.operators import web
+from tessera.plans.stored import model_for
 from tessera.sources.tables import read_table
 
 SESSIONS = "web_sessions"
@@ -127,3 +130,87 @@ SELECT CASE WHEN totals.transactions IS NULL THEN 0 ELSE 1 END::INTEGER AS label
        coalesce(geoNetwork.country, '') AS country, coalesce(totals.pageviews, 0) AS pageviews
 FROM web_sessions WHERE table_suffix BETWEEN '20160801' AND '20170631'
 """
+
+
+# --- models -------------------------------------------------------------------------------------------
+
+PURCHASE_SPEC = M.FeatureSpec(numeric=["is_mobile", "pageviews"], categorical=["os", "country"])
+RETURN_SPEC_BASELINE = M.FeatureSpec(numeric=["bounces", "time_on_site"], categorical=[])
+RETURN_SPEC_SESSION = M.FeatureSpec(
+    numeric=["latest_ecommerce_progress", "bounces", "time_on_site", "pageviews"],
+    categorical=["source", "medium", "channelGrouping", "deviceCategory", "country"])
+
+
+def _purchase_model(spark: SparkSession, root: str):
+    sessions = read_table(spark, root, SESSIONS)
+
+    def train():
+        model = M.fit_classifier(web.purchase_features(sessions, "20160801", "20170631"), "label", 1,
+                                 PURCHASE_SPEC)
+        held_out = web.purchase_features(sessions.filter(F.col("table_suffix") > "20170631"),
+                                         "00000000", "99999999")
+        metrics = M.classification_metrics(M.predict_proba(model, held_out), F.col("label"))
+        return model, metrics
+
+    return model_for(spark, "purchase_model", root, train)
+
+
+def purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train (or reuse) the stored purchase classifier; its held-out metrics with a quality grade."""
+    _, metrics = _purchase_model(spark, root)
+    return M.with_grade(M.metrics_frame(spark, metrics, M.CLASSIFIER_METRICS))
+
+
+def _scored_recent(spark: SparkSession, root: str) -> DataFrame:
+    model, _ = _purchase_model(spark, root)
+    rows = web.purchase_features(read_table(spark, root, SESSIONS), "20170701", "20170801", keep=["fullVisitorId"])
+    scored = M.predict_proba(model, rows, "probability")
+    return scored.withColumn("predicted_label", (F.col("probability") >= 0.5).cast("int"))
+
+
+def predicted_purchases_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Ten countries with the most predicted purchases in July 2017."""
+    return web.predicted_totals(_scored_recent(spark, root), "country", "predicted_label", 10)
+
+
+def predicted_purchases_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Ten visitors with the most predicted purchases in July 2017."""
+    return web.predicted_totals(_scored_recent(spark, root), "fullVisitorId", "predicted_label", 10)
+
+
+def _return_models(spark: SparkSession, root: str):
+    sessions = read_table(spark, root, SESSIONS)
+    labels = web.return_buyer_labels(sessions)
+    builders = {
+        "baseline": (lambda lo, hi: web.first_visit_features(sessions, lo, hi, labels), RETURN_SPEC_BASELINE),
+        "session_features": (lambda lo, hi: web.session_features(sessions, lo, hi, labels)
+                             .drop("fullVisitorId", "visitId"), RETURN_SPEC_SESSION),
+    }
+    out = {}
+    for name, (build, spec) in builders.items():
+        def train(build=build, spec=spec):
+            model = M.fit_classifier(build("20160801", "20170430"), "will_buy_on_return_visit", 1, spec)
+            scored = M.predict_proba(model, build("20170501", "20170630"))
+            return model, M.classification_metrics(scored, F.col("will_buy_on_return_visit"))
+        out[name] = model_for(spark, f"return_buyer_{name}", root, train)
+    return out
+
+
+def return_buyer_model_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out ROC AUC and grade of the baseline and the richer return-purchase models."""
+    models = _return_models(spark, root)
+    frames = [M.metrics_frame(spark, metrics, ["roc_auc"], {"model_name": name})
+              for name, (_, metrics) in models.items()]
+    out = frames[0].unionByName(frames[1])
+    return M.with_grade(out).select("model_name", "roc_auc", "model_quality")
+
+
+def rank_prospects(spark: SparkSession, root: str) -> DataFrame:
+    """First visits of July 2017 ranked by the richer model's probability of a later purchase."""
+    model, _ = _return_models(spark, root)["session_features"]
+    rows = web.session_features(read_table(spark, root, SESSIONS), "20170701", "20170801")
+    scored = M.predict_proba(model, rows, "probability")
+    return (scored.select("fullVisitorId", "visitId",
+                          (F.col("probability") >= 0.5).cast("int").alias("predicted_will_buy_on_return_visit"),
+                          "probability")
+            .orderBy(F.desc("probability"), "fullVisitorId", "visitId"))
