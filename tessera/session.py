@@ -58,3 +58,34 @@ def shared_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for ``mapInPandas`` and pandas UDF code).
+
+    Installed packages and ``--py-files`` already do this; otherwise the package folder is zipped once
+    per application and added with ``addPyFile``, which copies it to every executor.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = os.path.join(out_dir, "tessera.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    assert importlib.util.find_spec("tessera") is not None
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
