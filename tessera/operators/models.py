@@ -208,11 +208,15 @@ def weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     coef = lr.coefficients.toArray().tolist()
     labels = {s.getInputCol(): list(s.labels) for s in model.stages
               if s.__class__.__name__ == "StringIndexerModel"}
+    # One-hot width per input: the seen categories plus the slot of unseen/NULL values (never active in
+    # training, so its weight stays 0); the extra invalid slot is dropped by ``dropLast``.
+    widths = {s.getInputCol()[len("_idx_"):]: int(s.categorySizes[0]) for s in model.stages
+              if s.__class__.__name__ == "OneHotEncoderModel"}
     rows, pos = [], 0
     for c in spec.categorical:
         cats = labels[c]
         rows.append((c, None, [(cat, float(coef[pos + i])) for i, cat in enumerate(cats)]))
-        pos += len(cats)
+        pos += widths[c]
     for c in spec.numeric:
         rows.append((c, float(coef[pos]), None))
         pos += 1

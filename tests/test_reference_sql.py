@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -28,3 +29,12 @@ def test_matches_reference_sql(spark, sf01, job, sql):
     got = job(spark, sf01).collect()
     want = duck(sf01, sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    """The same comparison on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
+    got = job(spark, odd).collect()
+    want = duck(odd, sql)
+    assert_same_rows(got, want)
