@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -90,7 +91,18 @@ def fit_classifier(df: DataFrame, label: str, positive=1, spec: FeatureSpec | No
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, probabilityCol="_probability",
                             rawPredictionCol="_raw", predictionCol="_pred", regParam=reg, maxIter=max_iter,
                             family="binomial")
-    return Pipeline(stages=_feature_stages(spec) + [lr]).fit(train)
+    return _fit_persisted(Pipeline(stages=_feature_stages(spec) + [lr]), train, spec)
+
+
+def _fit_persisted(pipeline: Pipeline, train: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """Fit with the training rows persisted: the feature stages and the solver each pass over them, and
+    without persistence every pass would recompute the upstream joins and aggregations."""
+    cols = [c for c in train.columns if c in set(spec.inputs) or c.startswith("_num_") or c == LABEL]
+    rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fit_regressor(df: DataFrame, label: str, spec: FeatureSpec | None = None, reg: float = 1e-6) -> PipelineModel:
@@ -102,7 +114,7 @@ def fit_regressor(df: DataFrame, label: str, spec: FeatureSpec | None = None, re
     train = _prepare(df, spec).withColumn(LABEL, F.col(label).cast("double")).filter(F.col(LABEL).isNotNull())
     lr = LinearRegression(featuresCol=FEATURES, labelCol=LABEL, predictionCol="_pred", regParam=reg,
                           solver="normal")
-    return Pipeline(stages=_feature_stages(spec) + [lr]).fit(train)
+    return _fit_persisted(Pipeline(stages=_feature_stages(spec) + [lr]), train, spec)
 
 
 def model_spec(model: PipelineModel) -> FeatureSpec:
@@ -139,7 +151,15 @@ def classification_metrics(scored: DataFrame, label: Column, prob: str = PROB, t
     AUC comes from MLlib's exact curve (no binning): scores are range-partitioned and cumulated per
     partition, never gathered in one task. The other metrics are one aggregation of confusion counts.
     """
-    rows = scored.select(label.cast("double").alias("y"), F.col(prob).alias("p")).filter(F.col("y").isNotNull())
+    rows = (scored.select(label.cast("double").alias("y"), F.col(prob).alias("p")).filter(F.col("y").isNotNull())
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _classification_metrics(rows, threshold)
+    finally:
+        rows.unpersist()
+
+
+def _classification_metrics(rows: DataFrame, threshold: float) -> dict:
     classes = rows.agg(F.max("y").alias("hi"), F.min("y").alias("lo")).first()
     # AUC is undefined unless both classes occur among the evaluated rows.
     auc = (BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y", metricName="areaUnderROC",
