@@ -29,11 +29,18 @@ def conversion_rate(sessions: DataFrame) -> DataFrame:
                         F.col("total_purchasers").cast("double") / F.col("total_visitors")))
 
 
-def product_rows(sessions: DataFrame) -> DataFrame:
-    """One row per product element of every hit; sessions without hits or products add nothing."""
+PRODUCT_FIELDS = ["v2ProductName", "v2ProductCategory", "productQuantity", "localProductRevenue"]
+
+
+def product_rows(sessions: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per product element of every hit; sessions without hits or products add nothing.
+
+    Only ``fields`` leave the operator; the scan still reads every leaf of ``product`` (Spark prunes
+    ``hits`` down to ``product`` but not the struct fields behind two explodes).
+    """
     return (sessions.select(F.explode(F.col("hits.product")).alias("products"))
             .select(F.explode("products").alias("p"))
-            .select("p.*"))
+            .select(*[F.col(f"p.{f}").alias(f) for f in (fields or PRODUCT_FIELDS)]))
 
 
 def top_products(sessions: DataFrame, k: int = 5) -> DataFrame:
