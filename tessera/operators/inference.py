@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import fill_template, latency_ms
+from tessera.operators.quantiles import exact_percentiles
 from tessera.session import ship_package
 
 #: Default prompt for topic classification of a question.
@@ -97,13 +98,14 @@ def latency_report(log: DataFrame, by: str = "endpoint", approximate: bool = Fal
                    accuracy: int = 10000) -> DataFrame:
     """Per ``by``: row count and p75/p90/p95/p99 of latency in milliseconds over rows whose latency parses.
 
-    Exact percentiles interpolate linearly between closest ranks. Spark's exact ``percentile`` keeps one
-    count per distinct value of a group, so its memory follows the number of distinct latencies, not rows.
-    The approximate form is a mergeable quantile sketch with rank error ``1/accuracy`` of n.
+    Exact percentiles interpolate linearly between closest ranks and are computed over range partitions
+    (``tessera.operators.quantiles``), so no task holds all values of a busy endpoint. The approximate
+    form is a mergeable quantile sketch with rank error ``1/accuracy`` of n, in one pass.
     """
     rows = log.select(by, latency_ms(F.col("predictionLatency")).alias("ms")).filter(F.col("ms").isNotNull())
-    pct = (F.percentile_approx("ms", PERCENTILES, accuracy) if approximate
-           else F.percentile("ms", F.array(*[F.lit(p) for p in PERCENTILES])))
+    if not approximate:
+        return exact_percentiles(rows, by, "ms", PERCENTILES)
+    pct = F.percentile_approx("ms", PERCENTILES, accuracy)
     out = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), pct.alias("q"))
     return out.select(by, "n", *[F.col("q")[i].cast("double").alias(f"p{int(round(p * 100))}")
                                  for i, p in enumerate(PERCENTILES)])

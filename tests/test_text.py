@@ -72,3 +72,21 @@ def test_batch_inference_records_errors(spark):
     out = {r.id: r for r in I.infer(df, Flaky, "prompt", cfg).collect()}
     assert out[1].response == "OK" and out[1].error is None
     assert out[2].response is None and "service unavailable" in out[2].error and out[2].attempts == 2
+
+
+def test_exact_percentiles_match_brute_force_across_many_partitions(spark):
+    import numpy as np
+
+    from tessera.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(7)
+    # made-up latencies: one hot group with most rows, a tiny group, repeated values and a NULL group
+    rows = ([("hot", float(v)) for v in rng.integers(0, 500, 3000)] + [("tiny", 5.0), ("tiny", 1.0)]
+            + [(None, float(v)) for v in rng.integers(0, 50, 40)] + [("hot", None)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, "g", "v", [0.75, 0.9, 0.95, 0.99], partitions=37).collect()}
+    for g in ["hot", "tiny", None]:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g].n == len(vals)
+        for p in [75, 90, 95, 99]:
+            assert abs(got[g][f"p{p}"] - np.percentile(vals, p)) < 1e-9
