@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tessera.functions.columns import fill_template, latency_ms
 from tessera.operators.quantiles import exact_percentiles
 from tessera.session import ship_package
+from tessera.sources.tables import bounded_broadcast
 
 #: Default prompt for topic classification of a question.
 TOPIC_TEMPLATE = ("Classify the programming topic of the question below. Answer with one tag.\n\n"
@@ -56,7 +57,7 @@ def few_shot_prompts(docs: DataFrame, labels: DataFrame, n: int = 2,
                                                   lambda x: F.concat(F.lit("Text: "), x["text"], F.lit("\nQuality: "),
                                                                      x["quality"].cast("string"))),
                                       "\n\n").alias("block"))
-    others = docs.join(F.broadcast(examples.select("doc_id")), "doc_id", "left_anti")
+    others = docs.join(bounded_broadcast(examples.select("doc_id"), 100_000), "doc_id", "left_anti")
     prompt = F.concat(F.lit(instruction + "\n\n"), block.scalar(), F.lit("\n\nText: "), F.col("text"),
                       F.lit("\nQuality:"))
     return others.select("doc_id", prompt.alias("prompt"))

@@ -174,3 +174,24 @@ def search_images(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
                              "neighbor_id")
                        .select(F.lit(kind).alias("query_kind"), "query", "rank", "image_uri", "caption", "score"))
     return results[0].unionByName(results[1])
+
+
+def duplicate_questions(spark: SparkSession, root: str, min_score: float = 0.97) -> DataFrame:
+    """Pairs of questions whose titles are near copies: a question posted again under a new id.
+
+    Titles become unit-length hashed character-trigram vectors (spelling and case variants stay close);
+    all pairs with cosine similarity of at least ``min_score`` are found with the blocked pair search.
+    """
+    questions = read_table(spark, root, "forum_questions").select(
+        F.col("id").cast("long"), F.lower(F.trim(F.coalesce("title", F.lit("")))).alias("title"))
+    grams = Pipeline(stages=[
+        RegexTokenizer(inputCol="title", outputCol="_c", pattern="", gaps=True, toLowercase=True),
+        NGram(inputCol="_c", outputCol="_g", n=3), HashingTF(inputCol="_g", outputCol="_tf", numFeatures=1024),
+        Normalizer(inputCol="_tf", outputCol="_n")]).fit(questions)
+    vecs = grams.transform(questions).select(
+        F.col("id").alias("vec_id"), F.transform(vector_to_array("_n"), lambda x: x.cast("float")).alias("embedding"))
+    pairs = V.cosine_pairs(vecs, min_score)
+    titles = read_table(spark, root, "forum_questions").select("id", "title")
+    return (pairs.join(titles.select(F.col("id").alias("i"), F.col("title").alias("title_i")), "i")
+            .join(titles.select(F.col("id").alias("j"), F.col("title").alias("title_j")), "j")
+            .select("i", "j", "score", "title_i", "title_j"))
