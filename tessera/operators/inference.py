@@ -376,3 +376,13 @@ class WordEntityExtractor:
             names = sorted(set(content.split()))
             out.append(json.dumps({"entities": [{"name": n, "type": "OTHER"} for n in names]}))
         return out
+
+
+def prediction_requests(images: DataFrame, content: str = "content", key: str = "path") -> DataFrame:
+    """One JSON prediction body per image: ``{"instances": [{"content": <base64 of the bytes>}]}``.
+
+    Spark's ``base64`` may break long output into lines; the breaks are removed so the body is one line.
+    """
+    b64 = F.regexp_replace(F.base64(F.col(content)), r"[\r\n]", "")
+    body = F.to_json(F.struct(F.array(F.struct(b64.alias("content"))).alias("instances")))
+    return images.select(key, body.alias("request"))

@@ -282,3 +282,10 @@ def centroids_in_input_units(model: PipelineModel) -> list[list[float]]:
         return centers
     mean, std = scaler[0].mean.toArray(), scaler[0].std.toArray()
     return [[c[i] * std[i] + mean[i] for i in range(len(c))] for c in centers]
+
+
+def centroids_table(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
+    """Cluster centres in input units as a long table: ``centroid_id`` (from 1), ``feature``,
+    ``numerical_value`` (model-sized: clusters times features rows)."""
+    rows = [(i + 1, f, float(v)) for i, c in enumerate(centroids_in_input_units(model)) for f, v in zip(features, c)]
+    return spark.createDataFrame(rows, "centroid_id int, feature string, numerical_value double")

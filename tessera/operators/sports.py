@@ -130,3 +130,16 @@ def goal_mouth_angle_at(x: float, y: float) -> float:
     ux, uy = 100 * PITCH_X - px, GOAL_Y * PITCH_Y - HALF_GOAL - py
     vx, vy = 100 * PITCH_X - px, GOAL_Y * PITCH_Y + HALF_GOAL - py
     return math.degrees(math.atan2(abs(ux * vy - uy * vx), ux * vx + uy * vy))
+
+
+def register_sql_functions(spark) -> None:
+    """Register the shot geometry as SQL functions (``shot_distance(x, y)``, ``shot_angle(x, y)``) for SQL
+    users; their bodies are SQL expressions, so they run in the JVM like built-ins."""
+    gx, gy = 100.0 * PITCH_X, GOAL_Y * PITCH_Y
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION shot_distance(x DOUBLE, y DOUBLE) RETURNS DOUBLE
+                  RETURN sqrt(pow((100 - x) * {PITCH_X}, 2) + pow(({GOAL_Y} - y) * {PITCH_Y}, 2))""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION shot_angle(x DOUBLE, y DOUBLE) RETURNS DOUBLE
+                  RETURN degrees(atan2(abs(({gx} - x * {PITCH_X}) * ({gy + HALF_GOAL} - y * {PITCH_Y})
+                                           - ({gy - HALF_GOAL} - y * {PITCH_Y}) * ({gx} - x * {PITCH_X})),
+                                       ({gx} - x * {PITCH_X}) * ({gx} - x * {PITCH_X})
+                                       + ({gy - HALF_GOAL} - y * {PITCH_Y}) * ({gy + HALF_GOAL} - y * {PITCH_Y})))""")

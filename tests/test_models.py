@@ -100,3 +100,41 @@ def test_seeded_split_is_disjoint_and_complete(spark, sf01):
     t, r = {x[0] for x in train.collect()}, {x[0] for x in rest.collect()}
     assert not (t & r) and len(t | r) == users.count()
     assert {x[0] for x in M.seeded_split(users.repartition(5), "user_id", 0.8, 42)[0].collect()} == t
+
+
+def test_segment_profiles_laws(spark, sf01):
+    from tessera.plans import customers
+
+    prof = customers.segment_profiles(spark, sf01).collect()
+    assert [r.centroid for r in prof] == [f"cluster {i}" for i in range(1, 6)]
+    rfm = customers.C.rfm(customers._items(spark, sf01))
+    lims = rfm.agg(*[F.min(c) for c in customers.RFM_COLUMNS], *[F.max(c) for c in customers.RFM_COLUMNS]).first()
+    for r in prof:
+        for i, c in enumerate(customers.RFM_COLUMNS):
+            assert lims[i] - 0.01 <= r[c] <= lims[i + 3] + 0.01
+    seg = customers.customer_segments(spark, sf01)
+    assert seg.count() == rfm.count() == seg.select("user_id").distinct().count()
+
+
+def test_sql_shot_functions_equal_column_functions(spark, sf01):
+    from tessera.operators import sports as S
+
+    S.register_sql_functions(spark)
+    shots = S.shot_features(spark.read.parquet(f"{sf01}/match_events.parquet")).filter("shotDistance IS NOT NULL")
+    ev = spark.read.parquet(f"{sf01}/match_events.parquet").select(
+        "id", F.expr("shot_distance(get(positions, 0).x, get(positions, 0).y)").alias("d"),
+        F.expr("shot_angle(get(positions, 0).x, get(positions, 0).y)").alias("a"))
+    for r in shots.join(ev, "id").collect():
+        assert abs(r.d - r.shotDistance) < 1e-9 and abs(r.a - r.shotAngle) < 1e-9
+
+
+def test_prediction_request_body_round_trips(spark):
+    import base64
+    import json
+
+    from tessera.operators.inference import prediction_requests
+
+    data = bytes(range(256)) * 40  # made-up image bytes, long enough for line-broken base64
+    df = spark.createDataFrame([("a.png", bytearray(data))], "path string, content binary")
+    body = json.loads(prediction_requests(df).first().request)
+    assert base64.b64decode(body["instances"][0]["content"]) == data
