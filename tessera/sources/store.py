@@ -17,6 +17,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import shared_dir
 
@@ -188,3 +190,64 @@ class ModelStore:
 def fresh_name(prefix: str) -> str:
     """A unique table name for a run that must start from an empty target."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+class BucketedTable:
+    """A keyed table stored as buckets, where an upsert rewrites only the buckets it touches.
+
+    Rows live in bucket folders ``v<version>/<bucket_col>=<b>``; version ``v`` is committed by its manifest
+    ``_manifest_v<version>.json``, which names, for every non-empty bucket, the version whose folder holds
+    it and records the schema. Untouched buckets are carried over by reference, so the cost of an update
+    follows the size of the touched buckets, not of the table. A retried version is rewritten from the
+    same base manifest, so replays are idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, bucket_col: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.bucket_col = bucket_col
+        self._fs = _FS(spark, self.path)
+
+    def _manifest_path(self, version: int):
+        return self._fs.child(f"_manifest_v{version:010d}.json")
+
+    def manifest(self, version: int) -> dict | None:
+        p = self._manifest_path(version)
+        return json.loads(self._fs.read_text(p)) if self._fs.exists(p) else None
+
+    def current_version(self) -> int | None:
+        found = [int(n[len("_manifest_v"):-5]) for n in self._fs.list_names()
+                 if n.startswith("_manifest_v") and n.endswith(".json")]
+        return max(found) if found else None
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        version = self.current_version() if version is None else version
+        man = self.manifest(version)
+        if man is None:
+            raise FileNotFoundError(f"no version {version} of {self.path}")
+        schema = T.StructType.fromJson(json.loads(man["schema"]))
+        wanted = man["buckets"] if buckets is None else {str(b): man["buckets"][str(b)] for b in buckets
+                                                        if str(b) in man["buckets"]}
+        paths = [f"{self.path}/v{v:010d}/_{self.bucket_col}={b}" for b, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        # Each bucket folder is read as its own root, so the bucket value comes from the data column.
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, version: int, rows: DataFrame, touched: list[int] | None, base: int | None) -> None:
+        """Write ``rows`` (all rows of the ``touched`` buckets; all buckets when ``touched`` is None) as
+        ``version`` on top of the ``base`` version's manifest."""
+        folder = f"{self.path}/v{version:010d}"
+        (rows.withColumn(f"_{self.bucket_col}", F.col(self.bucket_col))
+         .write.mode("overwrite").partitionBy(f"_{self.bucket_col}").parquet(folder))
+        written = [int(n.split("=", 1)[1]) for n in _FS(self.spark, folder).list_names()
+                   if n.startswith(f"_{self.bucket_col}=")]
+        base_man = self.manifest(base) if base is not None else None
+        buckets = dict(base_man["buckets"]) if base_man and touched is not None else {}
+        for b in touched or []:
+            buckets.pop(str(b), None)
+        # each bucket folder keeps the bucket as a data column too, under the folder key ``_<bucket_col>``
+        for b in written:
+            buckets[str(b)] = version
+        man = {"schema": rows.schema.json(), "buckets": buckets}
+        self._fs.write_text(self._manifest_path(version), json.dumps(man))

@@ -11,7 +11,7 @@ from tessera.operators import trips as T
 from tessera.operators import vectors as V
 from tessera.sources.ingest import ingest_trips
 from tessera.sources.merge import refresh_table, upsert
-from tessera.sources.store import TableStore
+from tessera.sources.store import BucketedTable, TableStore
 from tessera.streaming import jobs as Z
 
 
@@ -71,10 +71,10 @@ def test_index_update_replaces_vectors_and_keeps_one_cell_each(spark, sf01):
                                                                       F.transform("embedding", lambda x: x * 2)))
                .unionByName(emb.orderBy("vec_id").limit(2).withColumn("vec_id", F.col("vec_id") + 1_000_000)))
     changes.coalesce(1).write.parquet(f"{base}/in")
-    store = TableStore(spark, f"{base}/tables")
-    Z.vector_index_update_stream(spark, f"{base}/in", store, "idx", f"{base}/ck", index, centroids, max_norm,
+    table = BucketedTable(spark, f"{base}/tables", "idx", "cell")
+    Z.vector_index_update_stream(spark, f"{base}/in", table, f"{base}/ck", index, centroids, max_norm,
                                  "*.parquet")
-    out = store.read("idx")
+    out = table.read()
     assert out.count() == emb.count() + 2
     assert out.groupBy("vec_id").count().filter("count > 1").count() == 0
     first = emb.orderBy("vec_id").first()

@@ -7,7 +7,9 @@ import os
 import shutil
 import tempfile
 
-from tessera.sources.store import TableStore
+from pyspark.sql import functions as F
+
+from tessera.sources.store import BucketedTable
 from tessera.streaming import jobs as Z
 
 
@@ -31,26 +33,41 @@ def test_inspection_stream_equals_batch_across_restarts(spark, sf01):
     base = tempfile.mkdtemp(prefix="tessera-stream-")
     src = f"{sf01}/inspection_log.parquet"
     incoming = f"{base}/incoming"
-    store = TableStore(spark, f"{base}/tables")
+    table = BucketedTable(spark, f"{base}/tables", "results", "bucket")
     schema = spark.read.parquet(src).schema
     for i, files in enumerate(_parts(spark, src, f"{base}/parts", 3)):
         _arrive(files, incoming, f"part{i}")
         # each arrival is processed by a new run that resumes from the checkpoint
-        Z.inspection_results_stream(spark, incoming, store, "results", f"{base}/checkpoint", "*.parquet",
-                                    schema=schema, max_files_per_trigger=1)
+        Z.inspection_results_stream(spark, incoming, table, f"{base}/checkpoint", "*.parquet",
+                                    schema=schema, max_files_per_trigger=1, buckets=8)
     batch = Z.latest_results(spark.read.parquet(src)).select(*Z.RESULT_COLUMNS)
-    got = store.read("results").select(*Z.RESULT_COLUMNS)
+    got = table.read().select(*Z.RESULT_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_replayed_batch_is_not_applied_twice(spark, sf01):
+def test_replayed_version_is_not_applied_twice(spark, sf01):
     base = tempfile.mkdtemp(prefix="tessera-replay-")
-    src = f"{sf01}/inspection_log.parquet"
-    store = TableStore(spark, f"{base}/tables")
-    rows = spark.read.parquet(src)
-    Z._empty_base(store, "results", Z.latest_results(rows.limit(0)))
-    once = Z.merge_results(store.read("results", 1), Z.latest_results(rows))
-    store.write_version("results", once, version=2)
-    # a retried batch 0 recomputes version 2 from version 1, not from its own output
-    store.write_version("results", Z.merge_results(store.read("results", 1), Z.latest_results(rows)), version=2)
-    assert sorted(map(tuple, store.read("results").collect())) == sorted(map(tuple, once.collect()))
+    rows = spark.read.parquet(f"{sf01}/inspection_log.parquet")
+    table = BucketedTable(spark, base, "results", "bucket")
+    bucket = (F.pmod(F.xxhash64("request_id"), F.lit(4))).cast("int").alias("bucket")
+    fresh = Z.latest_results(rows).select(*Z.RESULT_COLUMNS, bucket)
+    table.commit(1, fresh.limit(0), None, None)
+    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    once = Z.merge_results(table.read(1, touched), fresh).select(*Z.RESULT_COLUMNS, bucket)
+    table.commit(2, once, touched, 1)
+    first = sorted(map(tuple, table.read().collect()))
+    # a retried micro-batch rewrites version 2 from version 1, not from its own output
+    table.commit(2, Z.merge_results(table.read(1, touched), fresh).select(*Z.RESULT_COLUMNS, bucket), touched, 1)
+    assert sorted(map(tuple, table.read().collect())) == first
+    assert all(r.attempts >= 1 for r in table.read().collect())
+
+
+def test_untouched_buckets_are_carried_over(spark):
+    base = tempfile.mkdtemp(prefix="tessera-buckets-")
+    table = BucketedTable(spark, base, "t", "b")
+    table.commit(1, spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "k long, b int"), None, None)
+    table.commit(2, spark.createDataFrame([(4, 1)], "k long, b int"), [1], 1)
+    assert table.manifest(2)["buckets"] == {"0": 1, "1": 2, "2": 1}
+    assert sorted(r.k for r in table.read().collect()) == [1, 3, 4]
+    table.commit(3, spark.createDataFrame([], "k long, b int"), [2], 2)
+    assert sorted(r.k for r in table.read().collect()) == [1, 4]
