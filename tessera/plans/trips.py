@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators import models as M
 from tessera.operators import trips as T
 from tessera.plans.stored import model_for
-from tessera.sources.ingest import ingest_trips
-from tessera.sources.store import TableStore, fresh_name
+from tessera.sources import ingest
+from tessera.sources.store import BucketedTable, fresh_name, store_root
 from tessera.sources.tables import read_table
 
 TRIPS = "taxi_trips"
@@ -84,9 +84,9 @@ WHERE trip_distance > 0 AND fare_amount BETWEEN 6 AND 200
 
 def trip_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate raw trips into a fresh stored table partitioned by pickup month, quarantining bad rows."""
-    store = TableStore(spark)
-    name = fresh_name("trips")
-    return ingest_trips(spark, read_table(spark, root, TRIPS), store, name, f"{name}_quarantine")
+    base = f"{store_root(spark, 'tables')}/{fresh_name('trips')}"
+    table = BucketedTable(spark, base, "valid", ingest.MONTH_KEY)
+    return ingest.ingest_trips(spark, read_table(spark, root, TRIPS), table, f"{base}/quarantine")
 
 
 TRIP_INGEST_SQL = f"""

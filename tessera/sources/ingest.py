@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.trips import validate_trips
-from tessera.sources.store import TableStore
+from tessera.sources.store import BucketedTable
+
+#: Integer key of a pickup month (yyyymm); the stored table keeps one bucket folder per month.
+MONTH_KEY = "pickup_month_key"
+
+
+def batch_key(raw: DataFrame) -> str:
+    """A stable name for an input batch, from the files it reads (the same files give the same key)."""
+    return hashlib.sha1("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()[:16]
 
 
-def ingest_trips(spark: SparkSession, raw: DataFrame, store: TableStore, table: str = "trips",
-                 quarantine: str = "trips_quarantine") -> DataFrame:
+def ingest_trips(spark: SparkSession, raw: DataFrame, table: BucketedTable, quarantine_path: str,
+                 batch: str | None = None) -> DataFrame:
     """Validate ``raw``, quarantine bad rows with their reason, and add the valid distinct rows to ``table``.
 
-    The new table version is the distinct union of the stored rows and the batch, so re-running a batch
-    adds nothing. It is written as a new version partitioned by ``pickup_month`` (month filters prune
-    whole folders) and committed atomically; the quarantine table keeps every rejected input row.
+    Only the pickup months present in the batch are rewritten: their stored rows are read, united with
+    the batch and deduplicated, and written as the next version; other months carry over untouched. A
+    rerun therefore adds nothing. Rejected rows are written under the batch's key in the quarantine
+    folder, so re-running a batch replaces its quarantine instead of repeating it.
     """
     valid, bad = validate_trips(raw)
-    if store.exists(table):
-        valid = store.read(table).unionByName(valid).distinct()
-    store.write_version(table, valid, partition_by=["pickup_month"])
-    if store.exists(quarantine):
-        bad = store.read(quarantine).unionByName(bad)
-    store.write_version(quarantine, bad)
-    return store.read(table)
+    keyed = valid.withColumn(MONTH_KEY, (F.year("pickup_month") * 100 + F.month("pickup_month")).cast("int"))
+    batch = batch or batch_key(raw)
+    bad.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch}")
+    current = table.current_version()
+    keyed = keyed.persist()
+    try:
+        touched = sorted(r[0] for r in keyed.select(MONTH_KEY).distinct().collect())
+        rows = keyed if current is None else table.read(current, touched).unionByName(keyed).distinct()
+        table.commit((current or 0) + 1, rows, None if current is None else touched, current)
+    finally:
+        keyed.unpersist()
+    return table.read().drop(MONTH_KEY)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import customers as C
 from tessera.operators import trips as T
 from tessera.operators import vectors as V
-from tessera.sources.ingest import ingest_trips
+from tessera.sources.ingest import MONTH_KEY, ingest_trips
 from tessera.sources.merge import refresh_table, upsert
 from tessera.sources.store import BucketedTable, TableStore
 from tessera.streaming import jobs as Z
@@ -48,15 +48,22 @@ def test_refresh_skips_when_fresh_and_rebuilds_on_change(spark, sf01):
 
 
 def test_ingest_accounts_for_every_row_and_rerun_adds_nothing(spark, sf01):
-    store = _store(spark)
     raw = spark.read.parquet(f"{sf01}/taxi_trips.parquet")
     valid, bad = T.validate_trips(raw)
     n_valid_rows = raw.count() - bad.count()
     assert valid.count() <= n_valid_rows
     assert raw.count() == bad.count() + raw.withColumn("r", T.ingest_reason()).filter("r IS NULL").count()
-    first = ingest_trips(spark, raw, store, "trips", "bad").count()
-    second = ingest_trips(spark, raw, store, "trips", "bad").count()
+    base = tempfile.mkdtemp(prefix="tessera-ingest-")
+    table = BucketedTable(spark, base, "trips", MONTH_KEY)
+    first = ingest_trips(spark, raw, table, f"{base}/quarantine").count()
+    second = ingest_trips(spark, raw, table, f"{base}/quarantine").count()
     assert first == second == valid.count()
+    assert spark.read.parquet(f"{base}/quarantine").count() == bad.count()
+    # a later batch touching one month rewrites only that month
+    one = raw.filter(F.date_trunc("month", "pickup_datetime") == F.lit("2015-03-01").cast("timestamp"))
+    ingest_trips(spark, one.limit(5), table, f"{base}/quarantine", batch="march")
+    changed = {b for b, v in table.manifest(table.current_version())["buckets"].items() if v == 3}
+    assert changed <= {"201503"}
     reasons = {r[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {name for name, _ in T.ingest_rules()}
 
