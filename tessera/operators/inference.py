@@ -70,7 +70,10 @@ def chat_history(turns: DataFrame) -> DataFrame:
     sharing a turn never see each other; the collected structs are sorted by turn, role and text.
     """
     w = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    hist = F.array_sort(F.collect_list(F.struct("turn", "role", "text")).over(w))
+    item = F.when(F.col("turn").isNotNull(), F.struct("turn", "role", "text"))
+    empty = F.array().cast("array<struct<turn:bigint,role:string,text:string>>")
+    # A turn without a number is smaller than no other turn: it sees nothing and nobody sees it.
+    hist = F.when(F.col("turn").isNull(), empty).otherwise(F.array_sort(F.collect_list(item).over(w)))
     return (turns.withColumn("history", hist)
             .withColumn("history_turns", F.size("history").cast("int"))
             .select("conv_id", "turn", "role", "text", "history", "history_turns"))

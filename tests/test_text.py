@@ -90,3 +90,23 @@ def test_exact_percentiles_match_brute_force_across_many_partitions(spark):
         assert got[g].n == len(vals)
         for p in [75, 90, 95, 99]:
             assert abs(got[g][f"p{p}"] - np.percentile(vals, p)) < 1e-9
+
+
+def test_chat_history_matches_brute_force_on_odd_rows(spark, data_dir):
+    import os
+
+    turns = spark.read.parquet(os.path.join(data_dir, "odd", "conversations.parquet"))
+    rows = turns.collect()
+
+    def key(t):
+        # Spark orders struct fields ascending with NULL first
+        return tuple((v is not None, v) for v in t)
+
+    got = I.chat_history(turns).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        want = [] if r.turn is None else sorted(
+            [(o.turn, o.role, o.text) for o in rows
+             if o.conv_id == r.conv_id and o.turn is not None and o.turn < r.turn], key=key)
+        assert [tuple(h) for h in r.history] == want
+        assert r.history_turns == len(want)
