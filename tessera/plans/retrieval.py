@@ -133,7 +133,7 @@ def _image_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per inspected image: caption from its latest parsed result and three vectors.
 
     ``caption_embedding`` embeds the caption text, ``image_embedding`` stands in for an image model (it
-    embeds the image's path words), and ``combined_embedding`` is their normalised sum.
+    embeds the image's path words), and ``combined_embedding`` embeds both texts together.
     """
     parsed = I.parse_inspection_responses(read_table(spark, root, "inspection_log")).join(
         read_table(spark, root, "inspection_log").select("request_id", "sent_at", "image_uri"),
@@ -146,10 +146,9 @@ def _image_table(spark: SparkSession, root: str) -> DataFrame:
         path_words.alias("_path"))
     images = R.embed(images, "caption", out="caption_embedding")
     images = R.embed(images, "_path", out="image_embedding")
-    summed = F.zip_with("caption_embedding", "image_embedding", lambda a, b: a + b)
-    norm = F.sqrt(F.aggregate(summed, F.lit(0.0), lambda acc, x: acc + x * x))
-    combined = F.transform(summed, lambda x: (x / F.when(norm > 0, norm).otherwise(1.0)).cast("float"))
-    return images.withColumn("combined_embedding", combined).drop("_path")
+    images = R.embed(images.withColumn("_both", F.concat_ws(" ", "caption", "_path")), "_both",
+                     out="combined_embedding")
+    return images.drop("_path", "_both")
 
 
 def search_images(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:

@@ -28,7 +28,7 @@ def scan_shards(df: DataFrame, lo: str, hi: str, suffix_col: str = "table_suffix
     return df.filter(F.col(suffix_col).between(F.lit(lo), F.lit(hi)))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast ``df`` only when it provably has at most ``max_rows`` rows, else leave it to a shuffle join.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap next to the join it guards.
