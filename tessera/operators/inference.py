@@ -263,15 +263,6 @@ def json_field(text: Column, path: str) -> Column:
     return F.get_json_object(text, path)
 
 
-def to_request(template: dict, placeholder: str, value: Column) -> Column:
-    """Fill ``placeholder`` inside a JSON request template with ``value`` (escaped as a JSON string)."""
-    text = json.dumps(template)
-    marker = json.dumps(placeholder)
-    before, after = text.split(marker, 1)
-    return F.concat(F.lit(before), F.to_json(F.array(value)).substr(F.lit(2), F.length(F.to_json(F.array(value))) - 2),
-                    F.lit(after))
-
-
 # --- multimodal parts and chained annotation -----------------------------------------------------------
 
 PART = T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType()),

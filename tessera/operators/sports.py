@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,14 +122,6 @@ def goal_rate_by_distance(shots: DataFrame, max_distance: float = 50.0) -> DataF
             .orderBy("ShotDistRound0"))
 
 
-def goal_mouth_angle_at(x: float, y: float) -> float:
-    """Plain-Python form of ``shot_angle`` for one point; used by tests and small reports."""
-    px, py = x * PITCH_X, y * PITCH_Y
-    ux, uy = 100 * PITCH_X - px, GOAL_Y * PITCH_Y - HALF_GOAL - py
-    vx, vy = 100 * PITCH_X - px, GOAL_Y * PITCH_Y + HALF_GOAL - py
-    return math.degrees(math.atan2(abs(ux * vy - uy * vx), ux * vx + uy * vy))
-
-
 def register_sql_functions(spark) -> None:
     """Register the shot geometry as SQL functions (``shot_distance(x, y)``, ``shot_angle(x, y)``) for SQL
     users; their bodies are SQL expressions, so they run in the JVM like built-ins."""

@@ -110,3 +110,36 @@ def test_chat_history_matches_brute_force_on_odd_rows(spark, data_dir):
              if o.conv_id == r.conv_id and o.turn is not None and o.turn < r.turn], key=key)
         assert [tuple(h) for h in r.history] == want
         assert r.history_turns == len(want)
+
+
+def test_cached_inference_calls_the_model_only_for_new_requests(spark):
+    import tempfile
+
+    from tessera.sources.store import TableStore
+
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def __call__(self, prompts, settings):
+            calls.add(len(prompts))
+            return [p[::-1] for p in prompts]
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tessera-infer-"))
+    df = spark.createDataFrame([(1, "ab"), (2, "cd"), (3, "ab")], "id long, prompt string")
+    cfg = I.CallConfig(batch_size=2, max_tasks=2)
+    first = {r.id: r.response for r in I.infer_cached(df, Counting, "prompt", store, "answers", cfg).collect()}
+    assert first == {1: "ba", 2: "dc", 3: "ba"} and calls.value == 2
+    more = spark.createDataFrame([(4, "ef"), (5, "cd")], "id long, prompt string")
+    again = {r.id: r.response for r in I.infer_cached(more, Counting, "prompt", store, "answers", cfg).collect()}
+    assert again == {4: "fe", 5: "dc"} and calls.value == 3
+
+
+def test_many_to_one_check(spark, sf01):
+    import pytest
+
+    from tessera.operators.customers import assert_many_to_one
+
+    users = spark.read.parquet(f"{sf01}/shop_users.parquet")
+    assert_many_to_one(users, "id")
+    with pytest.raises(ValueError):
+        assert_many_to_one(users.unionByName(users.limit(1)), "id")
