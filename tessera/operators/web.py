@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources.tables import scan_shards
 
@@ -31,12 +32,19 @@ def conversion_rate(sessions: DataFrame) -> DataFrame:
 
 PRODUCT_FIELDS = ["v2ProductName", "v2ProductCategory", "productQuantity", "localProductRevenue"]
 
+#: The part of the session schema that product analytics reads: hits -> product -> the four fields.
+PRODUCT_SCHEMA = T.StructType([T.StructField("hits", T.ArrayType(T.StructType([
+    T.StructField("product", T.ArrayType(T.StructType([
+        T.StructField("v2ProductName", T.StringType()), T.StructField("v2ProductCategory", T.StringType()),
+        T.StructField("productQuantity", T.LongType()), T.StructField("localProductRevenue", T.LongType()),
+    ])))])))])
+
 
 def product_rows(sessions: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per product element of every hit; sessions without hits or products add nothing.
 
-    Only ``fields`` leave the operator; the scan still reads every leaf of ``product`` (Spark prunes
-    ``hits`` down to ``product`` but not the struct fields behind two explodes).
+    Only ``fields`` leave the operator. Catalyst prunes ``hits`` down to ``product`` but not the struct
+    fields behind two explodes; reading the table with ``PRODUCT_SCHEMA`` limits the scan to the four leaves.
     """
     return (sessions.select(F.explode(F.col("hits.product")).alias("products"))
             .select(F.explode("products").alias("p"))

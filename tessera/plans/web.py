@@ -34,7 +34,7 @@ FROM web_sessions
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The five products with the highest revenue over all hits."""
-    return web.top_products(read_table(spark, root, SESSIONS), k=5)
+    return web.top_products(read_table(spark, root, SESSIONS, web.PRODUCT_SCHEMA), k=5)
 
 
 TOP_PRODUCTS_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import ensure_utc
 
@@ -13,10 +14,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a named table. Column pruning and filters reach the Parquet reader through Catalyst."""
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan a named table. Column pruning and filters reach the Parquet reader through Catalyst.
+
+    ``schema`` narrows the read to a subset of (nested) fields; the Parquet reader then decodes only those
+    leaves, which also covers fields behind repeated records that Catalyst cannot prune on its own.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 def scan_shards(df: DataFrame, lo: str, hi: str, suffix_col: str = "table_suffix") -> DataFrame:
