@@ -106,9 +106,11 @@ def session_features(sessions: DataFrame, lo: str = "20160801", hi: str = "20170
     via ``min`` over a struct that starts with the ordering keys, which aggregates partially per task.
     """
     labels = labels if labels is not None else return_buyer_labels(sessions)
-    codes = F.transform(F.col("hits"), lambda h: h["eCommerceAction"]["action_type"].try_cast("long"))
+    # Field extraction on the array (one action code per hit) lets the scan read just that leaf of hits.
+    actions = F.col("hits.eCommerceAction.action_type")
+    codes = F.transform(actions, lambda a: a.try_cast("long"))
     rows = (_first_visits(sessions, lo, hi)
-            .filter(F.size("hits") > 0)
+            .filter(F.size(actions) > 0)
             .select("fullVisitorId", "visitId",
                     F.array_max(codes).alias("progress"),
                     F.coalesce("totals.bounces", F.lit(0)).alias("bounces"),
