@@ -15,6 +15,7 @@ from tessera.operators import inference as I
 from tessera.operators import retrieval as R
 from tessera.operators import vectors as V
 from tessera.plans.vectors import question_corpus
+from tessera.session import shared_dir
 from tessera.sources.store import TableStore
 from tessera.sources.tables import read_table
 
@@ -153,7 +154,10 @@ def _image_table(spark: SparkSession, root: str) -> DataFrame:
 
 def search_images(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
     """Text queries (one per result label) against captions, and every image against image vectors."""
-    images = _image_table(spark, root).withColumn("image_id", F.xxhash64("image_uri"))
+    # The image table feeds both searches, the query labels and the caption joins: it is checkpointed once
+    # to the shared folder instead of being recomputed (with its log scan) by each of them.
+    shared_dir(spark)
+    images = _image_table(spark, root).withColumn("image_id", F.xxhash64("image_uri")).checkpoint(eager=True)
     labels = images.select(F.split("caption", " ")[0].alias("label")).distinct()
     text_q = R.embed(labels.select(F.xxhash64("label").alias("query_id"),
                                    F.concat(F.col("label"), F.lit(" image")).alias("query")), "query")
