@@ -84,7 +84,7 @@ def binary_label(label: str, positive) -> Column:
 
 
 def fit_classifier(df: DataFrame, label: str, positive=1, spec: FeatureSpec | None = None,
-                   reg: float = 1e-4, max_iter: int = 100) -> PipelineModel:
+                   reg: float = 1e-4, max_iter: int = 30) -> PipelineModel:
     """Binary logistic regression of ``label == positive`` on the feature spec (rows without label dropped)."""
     spec = spec or infer_features(df, label)
     train = _prepare(df, spec).withColumn(LABEL, binary_label(label, positive)).filter(F.col(LABEL).isNotNull())

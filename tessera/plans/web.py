@@ -7,6 +7,7 @@ compare.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,7 +181,8 @@ def predicted_purchases_by_visitor(spark: SparkSession, root: str) -> DataFrame:
 
 def _return_models(spark: SparkSession, root: str):
     sessions = read_table(spark, root, SESSIONS)
-    labels = web.return_buyer_labels(sessions)
+    # one row per visitor, reused by the training and evaluation rows of both models
+    labels = web.return_buyer_labels(sessions).persist(StorageLevel.MEMORY_AND_DISK)
     builders = {
         "baseline": (lambda lo, hi: web.first_visit_features(sessions, lo, hi, labels), RETURN_SPEC_BASELINE),
         "session_features": (lambda lo, hi: web.session_features(sessions, lo, hi, labels)
@@ -193,6 +195,7 @@ def _return_models(spark: SparkSession, root: str):
             scored = M.predict_proba(model, build("20170501", "20170630"))
             return model, M.classification_metrics(scored, F.col("will_buy_on_return_visit"))
         out[name] = model_for(spark, f"return_buyer_{name}", root, train)
+    labels.unpersist()
     return out
 
 
