@@ -70,3 +70,11 @@ def test_duplicate_questions_find_every_exact_repost(spark, sf01):
             by_title[r.title.strip().lower()].append(r.id)
     want = {(a, b) for ids in by_title.values() for a in ids for b in ids if a < b}
     assert want <= got
+
+
+def test_sampled_recall_path(spark, sf01, monkeypatch):
+    monkeypatch.setattr(P, "FULL_RECALL_MAX", 100)
+    emb = spark.read.parquet(f"{sf01}/embeddings.parquet")
+    exact = V.exact_dot_top_k(emb, 20)
+    recall, how = P._recall(exact, emb, 20)
+    assert recall == 1.0 and how.startswith("hashed share")
