@@ -1,0 +1 @@
+"""Reusable column expressions that stay inside generated JVM code."""

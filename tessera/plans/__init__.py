@@ -1,0 +1 @@
+"""Ready-made jobs: each takes a Spark session and a folder of tables and returns a DataFrame."""

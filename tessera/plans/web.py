@@ -142,7 +142,7 @@ RETURN_SPEC_SESSION = M.FeatureSpec(
     categorical=["source", "medium", "channelGrouping", "deviceCategory", "country"])
 
 
-def _purchase_model(spark: SparkSession, root: str):
+def stored_purchase_model(spark: SparkSession, root: str):
     sessions = read_table(spark, root, SESSIONS)
 
     def train():
@@ -158,12 +158,12 @@ def _purchase_model(spark: SparkSession, root: str):
 
 def purchase_model(spark: SparkSession, root: str) -> DataFrame:
     """Train (or reuse) the stored purchase classifier; its held-out metrics with a quality grade."""
-    _, metrics = _purchase_model(spark, root)
+    _, metrics = stored_purchase_model(spark, root)
     return M.with_grade(M.metrics_frame(spark, metrics, M.CLASSIFIER_METRICS))
 
 
 def _scored_recent(spark: SparkSession, root: str) -> DataFrame:
-    model, _ = _purchase_model(spark, root)
+    model, _ = stored_purchase_model(spark, root)
     rows = web.purchase_features(read_table(spark, root, SESSIONS), "20170701", "20170801", keep=["fullVisitorId"])
     scored = M.predict_proba(model, rows, "probability")
     return scored.withColumn("predicted_label", (F.col("probability") >= 0.5).cast("int"))
