@@ -71,3 +71,20 @@ def test_untouched_buckets_are_carried_over(spark):
     assert sorted(r.k for r in table.read().collect()) == [1, 3, 4]
     table.commit(3, spark.createDataFrame([], "k long, b int"), [2], 2)
     assert sorted(r.k for r in table.read().collect()) == [1, 4]
+
+
+def test_scoring_stream_equals_batch_scoring_across_restarts(spark, sf01):
+    from tessera.plans import web
+
+    base = tempfile.mkdtemp(prefix="tessera-score-")
+    src = f"{sf01}/web_sessions.parquet"
+    model, _ = web.stored_purchase_model(spark, sf01)
+    incoming = f"{base}/incoming"
+    for i, files in enumerate(_parts(spark, src, f"{base}/parts", 2)):
+        _arrive(files, incoming, f"part{i}")
+        Z.purchase_scoring_stream(spark, incoming, model, f"{base}/out", f"{base}/checkpoint", "*.parquet",
+                                  max_files_per_trigger=1)
+    got = spark.read.parquet(f"{base}/out")
+    want = Z.score_sessions(model, spark.read.parquet(src))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.filter((F.col("predicted_label") == 1) != (F.col("probability") >= 0.5)).count() == 0
