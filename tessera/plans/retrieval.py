@@ -3,7 +3,6 @@ question embeddings and hybrid keyword + vector search (see ``tessera.plans.web`
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer
@@ -16,10 +15,12 @@ from tessera.operators import retrieval as R
 from tessera.operators import vectors as V
 from tessera.plans.vectors import question_corpus
 from tessera.session import shared_dir
-from tessera.sources.store import TableStore
+from tessera.sources.store import TableStore, artifact_key
 from tessera.sources.tables import read_table
 
 TOP_N = 3
+#: Width of the hashed text vectors used for chunk and question search.
+EMBED_DIM = 256
 
 
 def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,9 +41,9 @@ FROM c, range(1, cnt + 1) r(k)
 def _metadata(spark: SparkSession, root: str) -> DataFrame:
     """The stored chunk metadata of ``root`` (built once, then reused by searches)."""
     store = TableStore(spark)
-    name = f"chunk_metadata_{hashlib.md5(root.encode()).hexdigest()[:8]}"
+    name = f"chunk_metadata_{artifact_key(spark, root, ['documents'], dim=EMBED_DIM)}"
     if not store.exists(name):
-        store.write_version(name, R.chunk_metadata(read_table(spark, root, "documents")))
+        store.write_version(name, R.chunk_metadata(read_table(spark, root, "documents"), dim=EMBED_DIM))
     return store.read(name)
 
 
@@ -54,7 +55,7 @@ def chunk_metadata(spark: SparkSession, root: str) -> DataFrame:
 def _questions(spark: SparkSession, root: str) -> DataFrame:
     bench = read_table(spark, root, "benchmark")
     return R.embed(bench.select(F.col("item_id").alias("query_id"), F.col("text").alias("question")),
-                   "question")
+                   "question", dim=EMBED_DIM)
 
 
 def search_text_chunks(spark: SparkSession, root: str, column: str = "chunk_embedding") -> DataFrame:

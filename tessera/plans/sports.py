@@ -134,7 +134,7 @@ def _tourney_model(spark: SparkSession, root: str):
         scored = M.predict_proba(model, rows.filter(F.col("season") == HOLDOUT_SEASON))
         return model, M.classification_metrics(scored, (F.col("label") == "win").cast("double"))
 
-    return model_for(spark, "tourney_model", root, train)
+    return model_for(spark, "tourney_model", root, train, ["tourney_games", "team_stats"])
 
 
 def tourney_model(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ def seed_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of a seeds-only win classifier, per input and per seed value."""
     rows = S.mirror_outcomes(read_table(spark, root, "tourney_games")).filter(F.col("season") < HOLDOUT_SEASON)
     model, _ = model_for(spark, "seed_model", root,
-                         lambda: (M.fit_classifier(rows, "label", "win", SEED_SPEC), {}))
+                         lambda: (M.fit_classifier(rows, "label", "win", SEED_SPEC), {}), ["tourney_games"])
     return M.weights(spark, model)
 
 
@@ -170,6 +170,6 @@ def expected_goals(spark: SparkSession, root: str, holdout: str = "World Invitat
     rows = shots.join(matches, "matchId").filter(F.col("competitionName").isNotNull())
     model, _ = model_for(spark, f"expected_goals_{holdout}", root,
                          lambda: (M.fit_classifier(rows.filter(F.col("competitionName") != holdout), "isGoal",
-                                                   True, XG_SPEC), {}))
+                                                   True, XG_SPEC), {}), ["match_events", "soccer_matches"])
     scored = M.predict_proba(model, rows.filter(F.col("competitionName") == holdout), "xg")
     return scored.select("id", "isGoal", "xg")

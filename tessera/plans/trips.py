@@ -117,7 +117,7 @@ def _fit_and_score(rows: DataFrame, spec: M.FeatureSpec):
 def fare_model(spark: SparkSession, root: str) -> DataFrame:
     """Linear fare regression trained on bucket 1; error on bucket 2. The model is stored with its metrics."""
     rows = T.fare_features(read_table(spark, root, TRIPS))
-    _, metrics = model_for(spark, "fare_model", root, lambda: _fit_and_score(rows, FARE_SPEC))
+    _, metrics = model_for(spark, "fare_model", root, lambda: _fit_and_score(rows, FARE_SPEC), [TRIPS])
     return M.metrics_frame(spark, metrics, M.REGRESSOR_METRICS)
 
 
@@ -127,6 +127,6 @@ def fare_model_compare(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for name, spec in [("baseline", FARE_SPEC), ("displacement", DISPLACEMENT_SPEC)]:
         _, metrics = model_for(spark, f"fare_model_{name}", root,
-                               lambda spec=spec: _fit_and_score(rows, spec))
+                               lambda spec=spec: _fit_and_score(rows, spec), [TRIPS])
         frames.append(M.metrics_frame(spark, metrics, ["mean_squared_error", "rmse"], {"model_name": name}))
     return frames[0].unionByName(frames[1]).select("model_name", "mean_squared_error", "rmse")

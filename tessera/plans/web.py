@@ -153,7 +153,7 @@ def stored_purchase_model(spark: SparkSession, root: str):
         metrics = M.classification_metrics(M.predict_proba(model, held_out), F.col("label"))
         return model, metrics
 
-    return model_for(spark, "purchase_model", root, train)
+    return model_for(spark, "purchase_model", root, train, [SESSIONS])
 
 
 def purchase_model(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +194,7 @@ def _return_models(spark: SparkSession, root: str):
             model = M.fit_classifier(build("20160801", "20170430"), "will_buy_on_return_visit", 1, spec)
             scored = M.predict_proba(model, build("20170501", "20170630"))
             return model, M.classification_metrics(scored, F.col("will_buy_on_return_visit"))
-        out[name] = model_for(spark, f"return_buyer_{name}", root, train)
+        out[name] = model_for(spark, f"return_buyer_{name}", root, train, [SESSIONS])
     labels.unpersist()
     return out
 

@@ -253,3 +253,50 @@ class BucketedTable:
             buckets[str(b)] = version
         man = {"schema": rows.schema.json(), "buckets": buckets}
         self._fs.write_text(self._manifest_path(version), json.dumps(man))
+
+
+_CODE_FINGERPRINT: str | None = None
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source: stored artifacts built by other code are never reused."""
+    global _CODE_FINGERPRINT
+    if _CODE_FINGERPRINT is None:
+        import hashlib
+        import os
+
+        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(pkg)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        h.update(name.encode() + fh.read())
+        _CODE_FINGERPRINT = h.hexdigest()[:12]
+    return _CODE_FINGERPRINT
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Size and modification time of the input tables, so that changed data is never served from store."""
+    import hashlib
+
+    parts = []
+    for p in paths:
+        fs = _FS(spark, p)
+        if fs.exists():
+            st = fs.fs.getFileStatus(fs.path)
+            total = fs.fs.getContentSummary(fs.path).getLength()
+            parts.append(f"{p}:{total}:{st.getModificationTime()}")
+        else:
+            parts.append(f"{p}:missing")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def artifact_key(spark: SparkSession, root: str, tables: list[str], **params) -> str:
+    """Key of a stored artifact: code, input tables under ``root`` and parameters."""
+    import hashlib
+
+    paths = [f"{root.rstrip('/')}/{t}.parquet" for t in tables]
+    text = "|".join([code_fingerprint(), root, input_fingerprint(spark, paths)]
+                    + [f"{k}={params[k]}" for k in sorted(params)])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
