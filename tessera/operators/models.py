@@ -63,12 +63,14 @@ def _prepare(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 def _feature_stages(spec: FeatureSpec) -> list:
     stages = []
     vector_inputs = []
-    for c in spec.categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep",
+    if spec.categorical:
+        # one indexer and one encoder for all categorical inputs: a single pass over the training rows
+        cats = spec.categorical
+        stages.append(StringIndexer(inputCols=cats, outputCols=[f"_idx_{c}" for c in cats], handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_vec_{c}", dropLast=True,
-                                    handleInvalid="keep"))
-        vector_inputs.append(f"_vec_{c}")
+        stages.append(OneHotEncoder(inputCols=[f"_idx_{c}" for c in cats], outputCols=[f"_vec_{c}" for c in cats],
+                                    dropLast=True, handleInvalid="keep"))
+        vector_inputs += [f"_vec_{c}" for c in cats]
     if spec.numeric:
         stages.append(Imputer(inputCols=[f"_num_{c}" for c in spec.numeric],
                               outputCols=[f"_imp_{c}" for c in spec.numeric], strategy="mean"))
@@ -119,7 +121,7 @@ def fit_regressor(df: DataFrame, label: str, spec: FeatureSpec | None = None, re
 
 def model_spec(model: PipelineModel) -> FeatureSpec:
     """Recover the feature spec from a fitted (or reloaded) pipeline."""
-    categorical = [s.getInputCol() for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
+    categorical = [c for s in model.stages if s.__class__.__name__ == "StringIndexerModel" for c in s.getInputCols()]
     numeric = []
     for s in model.stages:
         if s.__class__.__name__ == "ImputerModel":
@@ -226,12 +228,12 @@ def weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     spec = model_spec(model)
     lr = [s for s in model.stages if isinstance(s, LogisticRegressionModel) or hasattr(s, "coefficients")][-1]
     coef = lr.coefficients.toArray().tolist()
-    labels = {s.getInputCol(): list(s.labels) for s in model.stages
-              if s.__class__.__name__ == "StringIndexerModel"}
+    labels = {c: list(lab) for s in model.stages if s.__class__.__name__ == "StringIndexerModel"
+              for c, lab in zip(s.getInputCols(), s.labelsArray)}
     # One-hot width per input: the seen categories plus the slot of unseen/NULL values (never active in
     # training, so its weight stays 0); the extra invalid slot is dropped by ``dropLast``.
-    widths = {s.getInputCol()[len("_idx_"):]: int(s.categorySizes[0]) for s in model.stages
-              if s.__class__.__name__ == "OneHotEncoderModel"}
+    widths = {c[len("_idx_"):]: int(n) for s in model.stages if s.__class__.__name__ == "OneHotEncoderModel"
+              for c, n in zip(s.getInputCols(), s.categorySizes)}
     rows, pos = [], 0
     for c in spec.categorical:
         cats = labels[c]
