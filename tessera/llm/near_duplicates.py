@@ -169,10 +169,16 @@ def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def verified(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose texts align to at least ``threshold``, with their ``similarity``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bodies = stored(rows.join(ends, "node", "left_semi").dropDuplicates(["node"]))
+def verified(pairs: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose texts align to at least ``threshold``, with their ``similarity``.
+
+    ``first`` (``node, first_id``) names one row of ``rows`` per text, so that copies of a text are left out
+    before texts meet.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
+    ends = ends.select(F.col("node").alias("end"), "first_id")
+    chosen = rows.join(ends, (F.col("node") == F.col("end")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    bodies = stored(chosen.dropDuplicates(["doc_id", "node"]))
     both = (pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -215,19 +221,18 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
     Candidates are compared in two rounds: the first few bands link most copies, the second takes all bands and
     only texts that are still apart.
     """
-    bodies = rows.select("node", "text")
-    keys = stored(sketches(bodies, bands, picks))
-    links = stored(verified(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1), bodies, threshold))
+    first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    keys = stored(sketches(rows, bands, picks))
+    links = stored(verified(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1), rows, first, threshold))
     labels = components(links)
     named = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
     rest = candidate_pairs(keys, 3).join(named("a"), "a", "left").join(named("b"), "b", "left")
     apart = F.coalesce("label_a", "a") != F.coalesce("label_b", "b")
     rest = rest.filter(apart).select("a", "b").join(links.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(verified(stored(rest), bodies, threshold))
+    more = stored(verified(stored(rest), rows, first, threshold))
     if not more.isEmpty():
         labels = components(links.select("a", "b").union(more.select("a", "b")))
-    ids = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    return stored(ids.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 16, picks: int = 3,
