@@ -67,4 +67,4 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that repeat."""
-    return repeated_passages.remove_repeated_passages(read_table(spark, root, "documents")).drop("kept")
+    return repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), with_text=False).drop("kept")

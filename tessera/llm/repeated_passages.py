@@ -205,15 +205,16 @@ def settle(data: np.ndarray, facts: dict[str, np.ndarray], length: int, inner: i
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, inner: int | None = None, pieces_per_task: int = 1_000,
-                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                             with_text: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` (the bytes left).
 
     Texts are UTF-8 bytes; strings never cross documents, and all are judged on the input. A null or empty text
     and one shorter than ``length`` stay as they are. Rows that repeat count as different places, so long
-    copies lose all their bytes. ``inner`` is the length of the strings that starts are filed under.
+    copies lose all their bytes. Without ``with_text``, ``kept`` is null for texts that stay whole, and they are
+    not carried from step to step. ``inner`` is the length of the strings that starts are filed under.
     """
     prepare_workers(docs.sparkSession)
-    inner = inner or max(8, length * 16 // 25)
+    inner = inner or max(8, length * 3 // 4)
     rows = texts(docs, id_col, text_col).withColumn("row", F.xxhash64(F.col("doc_id").cast("string"), "text"))
 
     def file_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +236,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, inner: int | No
                     .filter("n > 1").select("file", (F.col("least") != F.col("most")).alias("differ")))
     runs = stored(runs.join(shared, "file"))
     bodies = stored(runs.filter("differ").groupBy("file", "body").agg(F.count("*").alias("n"), F.min("row").alias("chosen")))
-    parts = bodies.groupBy("file").agg(F.ceil(F.count("*") / pieces_per_task).cast("int").alias("parts"))
+    parts = stored(bodies.groupBy("file").agg(F.ceil(F.count("*") / pieces_per_task).cast("int").alias("parts")))
     bodies = stored(bodies.join(parts, "file"))
     state = (F.when(F.col("n") == 1, F.lit(OPEN)).when(F.col("row") == F.col("chosen"), F.lit(SPOKESMAN)).otherwise(F.lit(REPEATED)))
     facts = (runs.filter("differ").join(bodies, ["file", "body"]).select("row", "body", state.alias("state"), "parts")
@@ -244,28 +245,32 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, inner: int | No
 
     def settle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, pieces = [], []
+            carried, digests, spans, pieces = [], [], [], []
             for value, known in zip(batch.column(2), batch.column(3), strict=True):
-                found, more = np.zeros((0, 2), np.int64), []
+                found, more, text = np.zeros((0, 2), np.int64), [], value.as_py()
+                digests.append(None if known.is_valid else hashlib.sha256(text.encode()).hexdigest())
+                carried.append(text if with_text or known.is_valid else None)
                 if known.is_valid:
                     fields = {n: known.values.field(n).to_numpy() for n in ("body", "state", "parts")}
                     fields["body"] = fields["body"].view(np.uint64)
-                    found, more = settle(np.frombuffer(value.as_py().encode(), np.uint8), fields, length, inner)
+                    found, more = settle(np.frombuffer(text.encode(), np.uint8), fields, length, inner)
                 spans.append(found.ravel())
                 pieces.append(more)
             kinds = pa.struct([("file", pa.int64()), ("parts", pa.int32()), ("start", pa.int64()), ("bytes", pa.binary())])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(spans, pa.list_(pa.int64())), pa.array(pieces, pa.list_(kinds))],
-                names=["row", "doc_id", "text", "spans", "pieces"])
+                [batch.column(0), batch.column(1), pa.array(carried, pa.string()), pa.array(digests, pa.string()),
+                 pa.array(spans, pa.list_(pa.int64())), pa.array(pieces, pa.list_(kinds)), batch.column(4)],
+                names=["row", "doc_id", "text", "digest", "spans", "pieces", "n_bytes"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    settled = stored(rows.select("row", "doc_id", "text").join(of_row, "row", "left").mapInArrow(
-        settle_rows, f"row long, doc_id {kind}, text string, spans array<long>, "
-                     "pieces array<struct<file: long, parts: int, start: long, bytes: binary>>"))
+    settled = stored(rows.select("row", "doc_id", "text", F.octet_length("text").cast("long").alias("n_bytes"))
+                     .join(of_row, "row", "left").select("row", "doc_id", "text", "facts", "n_bytes").mapInArrow(
+        settle_rows, f"row long, doc_id {kind}, text string, digest string, spans array<long>, "
+                     "pieces array<struct<file: long, parts: int, start: long, bytes: binary>>, n_bytes long"))
     pieces = settled.select("row", F.inline("pieces"))
-    tasks = F.lit(pieces.count() // pieces_per_task + 1)
+    groups = pieces.count() // pieces_per_task + 1
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("row", "start"), F.col("parts"))).otherwise(F.lit(0))
-    group = F.when(F.col("parts") > 1, F.xxhash64("file", part)).otherwise(F.pmod("file", tasks))
+    group = F.when(F.col("parts") > 1, F.xxhash64("file", part)).otherwise(F.pmod("file", F.lit(groups)))
 
     def sort_group(group: pd.DataFrame) -> pd.DataFrame:
         sizes = group["bytes"].map(len).to_numpy()
@@ -295,7 +300,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, inner: int | No
         empty = pd.DataFrame({"row": [], "start": [], "stop": [], "body": []})
         return pd.concat(out, ignore_index=True).astype({"body": "Int64"}) if out else empty
 
-    found = stored(pieces.withColumn("group", group).groupBy("group").applyInPandas(
+    # Sorting takes long for its few bytes, so the number of tasks follows the pieces.
+    found = stored(pieces.withColumn("group", group).repartition(groups // 8 + 8, "group").groupBy("group").applyInPandas(
         sort_group, "row long, start long, stop long, body long"))
     across = found.filter("body is not null")
     again = stored(across.groupBy("body").count().filter("count > 1").select("body"))
@@ -305,18 +311,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, inner: int | No
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for value, flat, extra in zip(*batch.columns[1:], strict=True):
+            for value, digest, flat, extra in zip(*batch.columns[2:], strict=True):
+                if digest.is_valid:
+                    out.append((0, 0, digest.as_py(), value.as_py().encode() if value.is_valid else None))
+                    continue
                 data = value.as_py().encode()
                 known = flat.values.to_numpy().reshape(-1, 2)
                 if extra.is_valid:
                     known = np.concatenate([known, np.column_stack([extra.values.field(n).to_numpy() for n in ("start", "stop")])])
                 gone = joined(known).tolist()
                 kept = b"".join(data[a:b] for a, b in zip([0, *(e for _, e in gone)], [*(s for s, _ in gone), len(data)], strict=True))
-                out.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+                out.append((len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([o[i] for o in out], t) for i, t in enumerate(kinds))],
+                [batch.column(0), batch.column(1), *(pa.array([o[i] for o in out], t) for i, t in enumerate(kinds))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return settled.join(more, "row", "left").select("doc_id", "text", "spans", "more").mapInArrow(
+    return settled.join(more, "row", "left").select("doc_id", "n_bytes", "text", "digest", "spans", "more").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
