@@ -8,7 +8,9 @@ What is left at the end of a task becomes sequences whose lengths are powers of
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,21 +26,37 @@ from tessera.llm.corpus import prepare_workers
 ID_TYPE = np.dtype("<u4")
 
 
+#: Words of Latin letters, which any tokenizer that folds case folds like Python, and the marks that follow them.
+LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+MARKS = ".,!?;:"
+
+
 class WordIds(dict):
-    """Token ids (as bytes) of words, for tokenizers that split at white space before anything else.
+    """Token ids (as bytes) of words, for tokenizers that fold case and part letters, marks and white space first.
 
-    A new word goes through the tokenizer once; at most ``max_words`` are remembered.
+    So a word's ids are those of its lower-case letters and of the marks behind them. What is new goes through
+    the tokenizer once, bare letters through its merges alone; at most ``max_words`` are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_file: str, max_words: int = 800_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        letters = word.rstrip(MARKS)
+        if not LATIN.fullmatch(letters):
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        elif letters != word:
+            ids = self[letters] + self[word[len(letters):]]
+        elif (low := word.lower()) != word:
+            ids = self[low]
+        else:
+            merged = self.tokenizer.model.tokenize(word if word.isascii() else self.as_letters(word)[0][0])
+            ids = array("I", [t.id for t in merged]).tobytes()
         if len(self) >= self.max_words:
             self.clear()
         self[word] = ids
