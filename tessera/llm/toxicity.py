@@ -25,6 +25,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are features beside the whole word, which ends with a mark.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 END = "$"
+#: Passages are told from this score on.
+NOTABLE = 0.3
 
 
 @dataclass
@@ -39,31 +41,22 @@ class ToxicityModel:
     offset: float = -3.0
 
     def word_score(self, word: str) -> float:
-        """The score of the longest known beginning, or the drift."""
-        get = self.scores.get
-        s = get(word + END)
-        if s is None:
-            for n in BEGINNINGS[::-1]:
-                if len(word) >= n and (s := get(word[:n])) is not None:
-                    return s
-            return self.drift
-        return s
-
-    def segments(self, text: str) -> tuple[list[tuple[float, int, int]], int]:
-        """``(sum, start, end)`` of every maximal scoring segment, in code points, and the number of words.
-
-        A word that returns in a text tells nothing new and scores zero.
+        """The score of the word or of its longest known beginning, else the drift."""
+        word = word.lower()
+        for part in (word + END, *(word[:n] for n in BEGINNINGS[::-1] if len(word) >= n)):
+            if part in self.scores:
+                return self.scores[part]
+        return self.drift
+
+    def segments(self, words: list[str], known: dict[str, float]) -> list[tuple[float, int, int]]:
+        """``(sum, start, end)`` of every maximal scoring segment of the different ``words`` of a text.
+
+        ``known`` remembers word scores from text to text.
         """
-        words = list(WORD.finditer(text))
-        known: dict[str, float] = {}
-        scores = []
-        for m in words:
-            w = m[0].lower()
+        for w in words:
             if w not in known:
                 known[w] = self.word_score(w)
-            scores.append(known[w])
-            known[w] = 0.0
-        return [(s, words[a].start(), words[b - 1].end()) for s, a, b in maximal_segments(scores)], len(words)
+        return maximal_segments([known[w] for w in words])
 
     def chance(self, best: float, n_words: int) -> float:
         """Minus the log of the chance that a clean text of ``n_words`` words reaches ``best``."""
@@ -107,18 +100,16 @@ def features(word: Column) -> Column:
     return F.array_compact(F.array(F.concat(word, F.lit(END)), *short))
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 50_000, prior: float = 20.0,
-          min_texts: int = 4, min_z: float = 4.0) -> ToxicityModel:
-    """Fit the model on ``labelled`` (``doc_id, text, toxic``).
+def train(labelled: DataFrame, max_features: int = 50_000, prior: float = 20.0, min_texts: int = 4,
+          min_z: float = 4.0) -> ToxicityModel:
+    """Fit the model on ``labelled`` (``text, toxic``), a bounded number of rows.
 
-    About ``max_rows`` rows are used, picked by the hash of their id. A feature counts once per text. Kept are
-    at most ``max_features`` features that occur in ``min_texts`` texts and whose log-odds lie ``min_z``
-    standard errors from none, the surest first. Without rows of both labels every text scores low.
+    A feature counts once per text. Kept are at most ``max_features`` features that occur in ``min_texts`` texts
+    and whose log-odds lie ``min_z`` standard errors from none, the surest first. Without rows of both labels
+    every text scores low.
     """
-    spark = labelled.sparkSession
     model = ToxicityModel()
-    share = min(1.0, max_rows / max(labelled.count(), 1))
-    rows = labelled.filter(hash_share(F.col("doc_id"), share)).select("text", F.col("toxic").cast("int").alias("toxic")).persist()
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).persist()
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
@@ -146,25 +137,41 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 50_00
     return model
 
 
+def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tuple[float, int, float, list[dict]]:
+    """The best sum, the number of words, the score and the toxic passages of a text.
+
+    A word that returns in the text tells nothing new, so only its first place counts.
+    """
+    if len(known) > 400_000:
+        known.clear()
+    words = WORD.findall(text)
+    segments = model.segments(list(dict.fromkeys(words)), known)
+    best = max((s for s, _, _ in segments), default=0.0)
+    score = model.score(best, len(words))
+    passages = []
+    if score >= NOTABLE:
+        places: dict[str, tuple[int, int]] = {}
+        for m in WORD.finditer(text):
+            places.setdefault(m[0], m.span())
+        spans = list(places.values())
+        passages = [{"start": spans[a][0], "end": spans[b - 1][1], "sum": s} for s, a, b in segments
+                    if model.score(s, len(words)) >= NOTABLE]
+    return best, len(words), score, passages
+
+
 def best_segments(rows: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
-    """``keep``, the best sum, the number of words and the segments of each row's ``text``."""
+    """``keep, best, words, score, passages`` of each row's ``text`` (see :func:`scored_text`)."""
     prepare_workers(rows.sparkSession)
     kind = rows.schema[keep].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
+        kinds = [pa.float64(), pa.int64(), pa.float64(),
+                 pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("sum", pa.float64())]))]
         for batch in batches:
-            best, words, passages, score = [], [], [], []
-            for value in batch.column(1):
-                segments, n = model.segments(value.as_py() or "")
-                top = max((s for s, _, _ in segments), default=0.0)
-                best.append(top)
-                words.append(n)
-                score.append(model.score(top, n))
-                passages.append([{"start": a, "end": b, "sum": s} for s, a, b in segments if model.score(s, n) >= 0.3])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(best, pa.float64()), pa.array(words, pa.int64()), pa.array(score, pa.float64()),
-                 pa.array(passages, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("sum", pa.float64())])))],
-                names=[keep, "best", "words", "score", "passages"])
+            out = [scored_text(model, value.as_py() or "", known) for value in batch.column(1)]
+            columns = [pa.array([o[i] for o in out], t) for i, t in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[keep, "best", "words", "score", "passages"])
 
     return rows.select(keep, "text").mapInArrow(
         scan, f"{keep} {kind}, best double, words long, score double, "
@@ -173,7 +180,7 @@ def best_segments(rows: DataFrame, model: ToxicityModel, keep: str) -> DataFrame
 
 def calibrate(model: ToxicityModel, rows: DataFrame) -> None:
     """Fit the extreme-value law to the best sums of clean texts, and the logistic curve to all of them."""
-    seen = best_segments(rows, model, "toxic").select("toxic", "best", "words").collect()  # bounded by max_rows
+    seen = best_segments(rows, model, "toxic").select("toxic", "best", "words").collect()  # as many as were labelled
     y, best, words = (np.array([r[k] for r in seen], float) for k in ("toxic", "best", "words"))
     clean = best[y == 0]
     # Gumbel by moments; the location gives the number of chances per word.
@@ -196,10 +203,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """A model from the rows of ``docs`` that ``labels`` (``doc_id, toxic``) marks, without held-out ids and nulls."""
+def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, id_col: str = "doc_id",
+             text_col: str = "text") -> ToxicityModel:
+    """A model from about ``max_rows`` of the rows of ``docs`` that ``labels`` (``doc_id, toxic``) marks.
+
+    They are picked by the hash of their id; held-out ids and nulls teach nothing.
+    """
     taught = labels.select("doc_id", "toxic").dropna().filter(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
-    return train(texts(docs, id_col, text_col).join(taught, "doc_id"))
+    share = min(1.0, max_rows / max(taught.count(), 1))
+    # The sample has a bounded number of short rows, so it can go to every task.
+    return train(texts(docs, id_col, text_col).join(F.broadcast(taught.filter(hash_share(F.col("doc_id"), share))), "doc_id"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id",
@@ -209,7 +222,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, i
     A null or empty text scores like a text without any toxic word. Repeated rows give a row each; an empty
     table gives none.
     """
-    model = train_on(docs, labels, id_col, text_col)
+    model = train_on(docs, labels, id_col=id_col, text_col=text_col)
     scored = best_segments(texts(docs, id_col, text_col), model, "doc_id")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "passages")
@@ -218,15 +231,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, i
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged and without a shuffle."""
-    model = train_on(docs, labels, id_col, text_col)
+    model = train_on(docs, labels, id_col=id_col, text_col=text_col)
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
         for batch in batches:
-            clean = []
-            for value in batch.column(at):
-                segments, n = model.segments(value.as_py() or "")
-                clean.append(model.score(max((s for s, _, _ in segments), default=0.0), n) < threshold)
+            clean = [scored_text(model, value.as_py() or "", known)[2] < threshold for value in batch.column(at)]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
