@@ -31,6 +31,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Nats of log-likelihood ratio that a secret needs in total and per character pair.
 TOTAL_NATS, PAIR_NATS = 20.0, 0.8
+#: Counts that the overall shares of characters weigh against those after one character.
+SMOOTHING = 20.0
 
 
 def labelled_strings(docs: DataFrame, sample_documents: int = 4000, random_strings: int = 4000,
@@ -55,19 +57,21 @@ def labelled_strings(docs: DataFrame, sample_documents: int = 4000, random_strin
 def train_ratio(strings: DataFrame) -> np.ndarray:
     """Log-likelihood ratio (random over ordinary) of each pair of neighbouring characters, a fixed-size matrix.
 
-    ``strings`` has ``value`` and ``is_random``. Pairs are counted by Spark; every pair starts with one count,
-    so a label without strings leaves an even model.
+    ``strings`` has ``value`` and ``is_random``. Pairs are counted by Spark. What follows a rare character is
+    smoothed towards how common characters are overall, and a label without strings leaves an even model.
     """
     k = len(ALPHABET)
     pairs = strings.select("is_random", F.explode(F.expr(
         "transform(sequence(1, greatest(length(value) - 1, 1)), i -> substring(value, i, 2))")).alias("pair"))
-    counts = np.ones((2, k, k))
+    counts = np.zeros((2, k, k))
     place = {c: i for i, c in enumerate(ALPHABET)}
     # At most two labels times the square of the alphabet come back.
     allowed = pairs.filter(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
     for r in allowed.groupBy("is_random", "pair").count().collect():
         counts[int(r["is_random"]), place[r["pair"][0]], place[r["pair"][1]]] += r["count"]
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    overall = counts.sum(axis=1, keepdims=True) + 1
+    overall /= overall.sum(axis=2, keepdims=True)
+    logs = np.log((counts + SMOOTHING * overall) / (counts.sum(axis=2, keepdims=True) + SMOOTHING))
     return logs[1] - logs[0]
 
 

@@ -195,7 +195,8 @@ def calibrate(model: ToxicityModel, rows: DataFrame) -> None:
         hess = np.array([[(w * x * x).sum() + 1e-2, (w * x).sum()], [(w * x).sum(), w.sum() + 1e-2]])
         step = np.linalg.solve(hess, grad)
         a, b = a - float(np.clip(step[0], -1, 1)), b - float(np.clip(step[1], -2, 2))
-    model.slope, model.offset = max(a, 1e-3), b
+    # Without any evidence a text stays below the threshold, however many of the labelled ones are toxic.
+    model.slope, model.offset = max(a, 1e-3), min(b, -1.0)
 
 
 def held_out(doc_id: Column) -> Column:
