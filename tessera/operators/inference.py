@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from tessera.functions.columns import fill_template, latency_ms
 from tessera.operators.quantiles import exact_percentiles
 from tessera.session import ship_package
-from tessera.sources.tables import bounded_broadcast
 
 #: Default prompt for topic classification of a question.
 TOPIC_TEMPLATE = ("Classify the programming topic of the question below. Answer with one tag.\n\n"
@@ -40,11 +39,11 @@ def few_shot_prompts(docs: DataFrame, labels: DataFrame, n: int = 2,
                      instruction: str = QUALITY_INSTRUCTION) -> DataFrame:
     """Quality-rating prompts with ``n`` labelled examples per quality value before each other document.
 
-    Examples are the ``n`` labelled documents with the smallest id per quality value: a per-group limit on
+    A label without a quality gives no example. Examples are the ``n`` labelled documents with the smallest id per quality value: a per-group limit on
     ``row_number`` that Spark applies before the shuffle, so each task sends at most ``n`` rows per value.
     The example block is a single value (a global aggregate), used as a scalar subquery.
     """
-    lab = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    lab = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality is not null")
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
     if n <= 0:
@@ -57,7 +56,7 @@ def few_shot_prompts(docs: DataFrame, labels: DataFrame, n: int = 2,
                                                   lambda x: F.concat(F.lit("Text: "), x["text"], F.lit("\nQuality: "),
                                                                      x["quality"].cast("string"))),
                                       "\n\n").alias("block"))
-    others = docs.join(bounded_broadcast(examples.select("doc_id"), 100_000), "doc_id", "left_anti")
+    others = docs.join(examples.select("doc_id"), "doc_id", "left_anti")
     prompt = F.concat(F.lit(instruction + "\n\n"), block.scalar(), F.lit("\n\nText: "), F.col("text"),
                       F.lit("\nQuality:"))
     return others.select("doc_id", prompt.alias("prompt"))
@@ -79,16 +78,29 @@ def chat_history(turns: DataFrame) -> DataFrame:
             .select("conv_id", "turn", "role", "text", "history", "history_turns"))
 
 
+def well_formed_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is tried as the only item of a list and as the only
+    field of an object: what follows the value breaks at least one of them.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    one = F.try_variant_get(item, "$[0]", "variant").isNotNull() & F.try_variant_get(item, "$[1]", "variant").isNull()
+    return F.coalesce(one & field.isNotNull(), F.lit(False))
+
+
 def parse_inspection_responses(log: DataFrame) -> DataFrame:
     """Typed label, score, error code and latency from stored JSON responses.
 
-    ``try_parse_json`` gives NULL for malformed text, which sets ``parse_ok``; fields are then read from
-    the parsed variant with typed, failure-tolerant extraction.
+    ``parse_ok`` tells whether the whole response is well-formed JSON; repeated keys are. Fields are read from
+    the parsed variant with typed, failure-tolerant extraction, the last one of a repeated key.
     """
-    v = F.try_parse_json(F.col("response"))
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    v = F.when(well_formed_json(F.col("response")), F.try_parse_json(F.col("response")))
     return log.select(
         "request_id", "sent_at", "status_code",
-        (F.col("response").isNotNull() & v.isNotNull()).alias("parse_ok"),
+        well_formed_json(F.col("response")).alias("parse_ok"),
         F.try_variant_get(v, "$.predictionResult.annotations[0].label", "string").alias("label"),
         F.try_variant_get(v, "$.predictionResult.annotations[0].score", "double").alias("score"),
         F.try_variant_get(v, "$.error.code", "bigint").alias("error_code"),
@@ -172,8 +184,9 @@ def infer(df: DataFrame, model_factory: Callable[[], Callable[[list[str], dict],
     """Run ``input_col`` through a user model; adds ``response``, ``error`` and ``attempts``.
 
     ``model_factory`` is called once per task to build a client; the client takes a batch of inputs and
-    the sampling settings and returns one text per input (streamed pieces already joined). Rows are spread
-    over at most ``max_tasks`` tasks, which share ``requests_per_second`` equally. A batch that keeps
+    the sampling settings and returns one text per input (streamed pieces already joined). With a
+    request rate, rows are spread over ``max_tasks`` tasks, which share it equally; without one, they stay in
+    the partitions they are in. A batch that keeps
     failing after the retries marks its rows with the error text and does not fail the job.
     """
     cfg = config or CallConfig()
@@ -213,7 +226,8 @@ def infer(df: DataFrame, model_factory: Callable[[], Callable[[list[str], dict],
             yield result
 
     ship_package(df.sparkSession)
-    return df.repartition(cfg.max_tasks).mapInPandas(run, schema)
+    paced = df.repartition(cfg.max_tasks) if cfg.requests_per_second else df
+    return paced.mapInPandas(run, schema)
 
 
 def request_id(*cols: str) -> Column:
@@ -240,14 +254,14 @@ def infer_cached(df: DataFrame, model_factory, input_col: str, store, table: str
 
 class KeywordTopicModel:
     """A deterministic stand-in text model: answers with the most frequent word of three or more letters
-    in the question title (ties to the alphabetically first). Useful to exercise the inference path."""
+    in the question's title and body (ties to the alphabetically first). Useful to exercise the inference path."""
 
     def __call__(self, prompts: list[str], settings: dict) -> list[str]:
         import re
         out = []
         for p in prompts:
-            title = p.split("Title: ", 1)[-1].split("\n", 1)[0]
-            words = re.findall(r"[A-Za-z][A-Za-z0-9+#.]{2,}", title.lower())
+            question = p.split("Title: ", 1)[-1]
+            words = re.findall(r"[A-Za-z][A-Za-z0-9+#.]{2,}", question.lower())
             if not words:
                 out.append("")
                 continue
@@ -342,7 +356,7 @@ class PathTextDetector:
         out = []
         for r in requests:
             uri = json.loads(r)["requests"][0]["image"]["source"]["gcsImageUri"]
-            words = uri.rsplit("/", 3)[-3:]
+            words = uri.split("/")
             text = " ".join(w.rsplit(".", 1)[0].replace("_", " ") for w in words)
             out.append(json.dumps({"responses": [{"textAnnotations": [{"description": text}]}]}))
         return out

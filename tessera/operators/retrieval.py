@@ -8,6 +8,7 @@ tokenizer, ``HashingTF`` and ``Normalizer``. Search is exact cosine top-n with t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -66,7 +67,7 @@ def hashed_embedding(df: DataFrame, text_col: str, out: str = "embedding", dim:
 
 def model_embedding(df: DataFrame, text_col: str, model_factory: Callable[[], Callable[[list[str]], list]],
                     out: str = "embedding", config: CallConfig | None = None) -> DataFrame:
-    """Vectors from a user embedding model, called in paced batches by a bounded number of tasks."""
+    """Vectors from a user embedding model, called in batches; with a request rate, by ``max_tasks`` tasks."""
     cfg = config or CallConfig()
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.FloatType()))])
     ship_package(df.sparkSession)
@@ -90,7 +91,8 @@ def model_embedding(df: DataFrame, text_col: str, model_factory: Callable[[], Ca
             res[out] = vecs
             yield res
 
-    return df.repartition(cfg.max_tasks).mapInPandas(run, schema)
+    paced = df.repartition(cfg.max_tasks) if cfg.requests_per_second else df
+    return paced.mapInPandas(run, schema)
 
 
 def embed(df: DataFrame, text_col: str, model_factory=None, out: str = "embedding", dim: int = 256,
@@ -174,13 +176,16 @@ def answer(contexts: DataFrame, model_factory, cites: DataFrame, query_id: str =
 
 
 class ExtractiveAnswerer:
-    """A deterministic stand-in generator: answers with the first line of the prompt's context."""
+    """A deterministic stand-in generator: answers with the line of the whole context that
+    shares most words with the rest of the prompt (ties to the first)."""
 
     def __call__(self, prompts: list[str], settings: dict) -> list[str]:
         out = []
         for p in prompts:
-            ctx = p.split("Context:\n", 1)[-1].split("\n\nImages:", 1)[0]
-            out.append(ctx.split("\n", 1)[0][: settings.get("max_output_tokens", 256) * 4])
+            before, _, rest = p.partition("Context:\n")
+            context, _, after = rest.partition("\n\nImages:")
+            asked = set(re.findall(r"\w+", (before + after).lower()))
+            out.append(max(context.split("\n"), key=lambda line: len(asked & set(re.findall(r"\w+", line.lower())))))
         return out
 
 

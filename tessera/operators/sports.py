@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import first_element
-from tessera.sources.tables import bounded_broadcast, contains_id
+from tessera.sources.tables import contains_id
 
 #: Per-side team columns of a game, copied to the mirrored rows.
 SIDE_COLUMNS = ["seed", "market", "name", "alias", "school_ncaa"]
@@ -55,7 +55,7 @@ def matchup_features(outcomes: DataFrame, stats: DataFrame, min_season: int = 20
     The statistics table (one row per season and school) is joined twice, once per role; it is broadcast
     when its size is checked to be small, else both joins shuffle on (season, school).
     """
-    per_school = bounded_broadcast(team_stats_by_school(stats))
+    per_school = team_stats_by_school(stats)
     mine = per_school.select(F.col("season").alias("_s1"), F.col("school_ncaa").alias("_k1"), *STAT_COLUMNS)
     theirs = per_school.select(F.col("season").alias("_s2"), F.col("school_ncaa").alias("_k2"),
                                *[F.col(c).alias(f"opp_{c}") for c in STAT_COLUMNS])
@@ -76,7 +76,7 @@ def penalty_success_rate(events: DataFrame, players: DataFrame, min_attempts: in
                   .filter(F.col("numPKAtt") >= min_attempts))
     names = players.select(F.col("wyId").alias("playerId"),
                            F.concat(F.col("firstName"), F.lit(" "), F.col("lastName")).alias("playerName"))
-    return (per_player.join(bounded_broadcast(names), "playerId", "left")
+    return (per_player.join(names, "playerId", "left")
             .select("playerId", "playerName", "numPKAtt", "numPKGoals",
                     (F.col("numPKGoals") / F.col("numPKAtt")).alias("PKSuccessRate"))
             .orderBy(F.desc("PKSuccessRate"), F.desc("numPKAtt"), F.asc("playerId")))

@@ -29,7 +29,7 @@ def few_shot_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 FEW_SHOT_PROMPTS_SQL = f"""
-WITH lab AS (SELECT doc_id, min(quality) AS quality FROM labels GROUP BY 1),
+WITH lab AS (SELECT doc_id, min(quality) AS quality FROM labels GROUP BY 1 HAVING min(quality) IS NOT NULL),
 d AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
 ex AS (SELECT d.doc_id, l.quality, d.text,
               row_number() OVER (PARTITION BY l.quality ORDER BY d.doc_id) AS rn

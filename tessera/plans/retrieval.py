@@ -141,7 +141,7 @@ def _image_table(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "inspection_log").select("request_id", "sent_at", "image_uri"),
         ["request_id", "sent_at"])
     latest = parsed.groupBy("image_uri").agg(F.max(F.struct("sent_at", "label")).alias("s"))
-    path_words = F.regexp_replace(F.regexp_extract("image_uri", r"([^/]+/[^/]+/[^/]+)$", 1), r"[/_.]", " ")
+    path_words = F.regexp_replace("image_uri", r"[/_.:]+", " ")
     images = latest.select(
         "image_uri",
         F.concat(F.coalesce(F.col("s.label"), F.lit("unlabelled")), F.lit(" image "), path_words).alias("caption"),

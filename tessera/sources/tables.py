@@ -34,16 +34,6 @@ def scan_shards(df: DataFrame, lo: str, hi: str, suffix_col: str = "table_suffix
     return df.filter(F.col(suffix_col).between(F.lit(lo), F.lit(hi)))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap next to the join it guards.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def contains_id(arr: Column, value: int, field: str = "id") -> Column:
     """True when an array of structs holds an element whose ``field`` equals ``value``; false for null/empty."""
     return F.coalesce(F.array_contains(arr.getField(field), F.lit(value)), F.lit(False))

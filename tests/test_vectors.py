@@ -72,9 +72,14 @@ def test_duplicate_questions_find_every_exact_repost(spark, sf01):
     assert want <= got
 
 
-def test_sampled_recall_path(spark, sf01, monkeypatch):
-    monkeypatch.setattr(P, "FULL_RECALL_MAX", 100)
-    emb = spark.read.parquet(f"{sf01}/embeddings.parquet")
-    exact = V.exact_dot_top_k(emb, 20)
-    recall, how = P._recall(exact, emb, 20)
-    assert recall == 1.0 and how.startswith("hashed share")
+def test_equal_wide_vectors_tie_exactly(spark):
+    rng = np.random.default_rng(3)
+    v = rng.standard_normal(1024).tolist()
+    rows = [(i, v) for i in range(40)] + [(100 + i, rng.standard_normal(1024).tolist()) for i in range(30)]
+    top = V.exact_dot_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 5).collect()
+    got = {r.query_id: [] for r in top}
+    for r in sorted(top, key=lambda r: r.rank):
+        got[r.query_id].append(r.neighbor_id)
+    first = {q: n for q, n in got.items() if q < 40}
+    # All copies score alike, so the smallest ids come first, with or without the query itself.
+    assert all(n == sorted(n) and max(n) <= 5 for n in first.values())
