@@ -169,16 +169,20 @@ def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def verified(pairs: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose texts align to at least ``threshold``, with their ``similarity``.
+def candidate_texts(pairs: DataFrame, rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``node, text`` of every text in ``pairs``.
 
-    ``first`` (``node, first_id``) names one row of ``rows`` per text, so that copies of a text are left out
-    before texts meet.
+    ``first`` (``node, first_id``) names one row of ``rows`` per text, so copies of a text are left out before
+    texts move.
     """
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     ends = ends.select(F.col("node").alias("end"), "first_id")
     chosen = rows.join(ends, (F.col("node") == F.col("end")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    bodies = stored(chosen.dropDuplicates(["doc_id", "node"]))
+    return chosen.dropDuplicates(["doc_id", "node"]).select("node", "text")
+
+
+def verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose texts (``node, text``) align to at least ``threshold``, with their ``similarity``."""
     both = (pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -223,13 +227,16 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
     """
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
-    links = stored(verified(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1), rows, first, threshold))
+    early = stored(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1))
+    late = stored(candidate_pairs(keys, 3))
+    bodies = stored(candidate_texts(early.union(late), rows, first))
+    links = stored(verified(early, bodies, threshold))
     labels = components(links)
     named = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-    rest = candidate_pairs(keys, 3).join(named("a"), "a", "left").join(named("b"), "b", "left")
+    rest = late.join(named("a"), "a", "left").join(named("b"), "b", "left")
     apart = F.coalesce("label_a", "a") != F.coalesce("label_b", "b")
     rest = rest.filter(apart).select("a", "b").join(links.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(verified(stored(rest), rows, first, threshold))
+    more = stored(verified(rest, bodies, threshold))
     if not more.isEmpty():
         labels = components(links.select("a", "b").union(more.select("a", "b")))
     return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
