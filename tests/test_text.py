@@ -143,3 +143,12 @@ def test_many_to_one_check(spark, sf01):
     assert_many_to_one(users, "id")
     with pytest.raises(ValueError):
         assert_many_to_one(users.unionByName(users.limit(1)), "id")
+
+
+def test_chunk_search_keeps_large_document_ids_and_breaks_ties_in_order(spark):
+    big = 2**62 + 5
+    rows = [(big, 1, [1.0, 0.0]), (big, 2, [0.6, 0.8]), (-3, 2, [1.0, 0.0]), (-3, 1, [2.0, 0.0]), (7, 1, [0.0, 0.0]), (8, 1, None)]
+    chunks = spark.createDataFrame(rows, "doc_id long, chunk_number int, chunk_embedding array<float>")
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
+    hits = R.search_chunks(queries, chunks, top_n=4).orderBy("rank")
+    assert [(r.rank, r.doc_id, r.chunk_number) for r in hits.collect()] == [(1, -3, 1), (2, -3, 2), (3, big, 1), (4, big, 2)]
