@@ -127,11 +127,16 @@ def sketches(rows: DataFrame, bands: int, picks: int) -> DataFrame:
 def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
     """Different ``a, b`` (a < b) that share a band: each text with the next ``reach`` ones of its bucket.
 
-    Buckets are sorted runs over range partitions, in an order of their own per band. A bucket of any size
-    spreads over tasks and gives a number of pairs in proportion to its size; smaller ones give all pairs.
+    Buckets are sorted runs over range partitions. A bucket of any size spreads over tasks and gives a number of
+    pairs in proportion to its size; smaller ones give all pairs. Inside a bucket, texts that share the next band
+    too stand together, as those most likely to be alike; the hash of the text settles the rest.
     """
-    rows = keys.select("node", F.posexplode("keys").alias("band", "key"))
-    order = [F.xxhash64("band", "key"), F.xxhash64("node", "band")]
+    following = F.concat(F.slice("keys", 2, F.size("keys")), F.slice("keys", 1, 1))
+    both = F.transform("keys", lambda key, i: F.struct(key.alias("key"), F.get(following, i).alias("next")))
+    rows = (keys.filter(F.size("keys") > 0).select("node", F.posexplode(both).alias("band", "of"))
+            .select("node", "band", "of.key", "of.next"))
+    mixed_in = F.xxhash64("node", "band").bitwiseAND(F.lit(0xFFFFFFFF))
+    order = [F.xxhash64("band", "key"), F.shiftleft(F.xxhash64("next"), 32).bitwiseOR(mixed_in)]
     dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn")).repartitionByRange("bucket", "turn")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +233,7 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
     early = stored(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1))
-    late = stored(candidate_pairs(keys, 3))
+    late = stored(candidate_pairs(keys, 12))
     bodies = stored(candidate_texts(early.union(late), rows, first))
     links = stored(verified(early, bodies, threshold))
     labels = components(links)
