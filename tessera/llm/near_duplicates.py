@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tessera.llm.corpus import prepare_workers, stored, texts
 
 SHINGLE_WORDS = 5
+#: Groups of shingle hashes whose counts bound how many shingles two texts share.
+GROUPS = 128
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,31 +115,45 @@ def arrays(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def sketches(rows: DataFrame, bands: int, picks: int) -> DataFrame:
-    """``node, keys`` for every different text of ``rows`` (``node, text``)."""
+    """``node, keys, size, counts`` for every different text of ``rows`` (``node, text``).
+
+    ``size`` is its number of shingles, and ``counts`` has a byte for each of ``GROUPS`` groups of shingle hashes:
+    how many of them the text has. It is null if a group has more than a byte holds.
+    """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [sketch(shingles(w), bands, picks) for w in arrays(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["node", "keys"])
-
-    made = rows.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(make, "node binary, keys array<long>")
+            keys, sizes, counts = [], [], []
+            for words in arrays(batch.column(1)):
+                labelled = shingles(words)
+                groups = np.bincount((labelled % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                keys.append(sketch(labelled, bands, picks))
+                sizes.append(len(labelled))
+                counts.append(groups.astype(np.uint8).tobytes() if groups.max() < 256 else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                names=["node", "keys", "size", "counts"])
+
+    made = rows.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(
+        make, "node binary, keys array<long>, size long, counts binary")
     return made.dropDuplicates(["node"])
 
 
-def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
+def candidate_pairs(keys: DataFrame, reach: int, threshold: float) -> DataFrame:
     """Different ``a, b`` (a < b) that share a band: each text with the next ``reach`` ones of its bucket.
 
     Buckets are sorted runs over range partitions. A bucket of any size spreads over tasks and gives a number of
     pairs in proportion to its size; smaller ones give all pairs. Inside a bucket, texts that share the next band
-    too stand together, as those most likely to be alike; the hash of the text settles the rest.
+    too stand together, as those most likely to be alike; the hash of the text settles the rest. Pairs whose sizes
+    or counts rule out a similarity of ``threshold`` are left out.
     """
     following = F.concat(F.slice("keys", 2, F.size("keys")), F.slice("keys", 1, 1))
     both = F.transform("keys", lambda key, i: F.struct(key.alias("key"), F.get(following, i).alias("next")))
-    rows = (keys.filter(F.size("keys") > 0).select("node", F.posexplode(both).alias("band", "of"))
-            .select("node", "band", "of.key", "of.next"))
+    rows = (keys.filter(F.size("keys") > 0).select("node", "size", F.posexplode(both).alias("band", "of"))
+            .select("node", "size", "band", "of.key", "of.next"))
     mixed_in = F.xxhash64("node", "band").bitwiseAND(F.lit(0xFFFFFFFF))
     order = [F.xxhash64("band", "key"), F.shiftleft(F.xxhash64("next"), 32).bitwiseOR(mixed_in)]
-    dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn")).repartitionByRange("bucket", "turn")
+    dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn"), "size").repartitionByRange("bucket", "turn")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -150,9 +166,11 @@ def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
             first = first or batch.slice(0, 1)
             table = pa.Table.from_batches([tail, batch] if tail else [batch]).combine_chunks()
             node, bucket = table.column(0).combine_chunks(), table.column(1).to_numpy()
+            size = table.column(3).to_numpy()
             seen = tail.num_rows if tail else 0
             for step in range(1, reach + 1):
-                at = np.flatnonzero(bucket[step:] == bucket[:-step])
+                x, y = size[:-step], size[step:]
+                at = np.flatnonzero((bucket[step:] == bucket[:-step]) & (np.minimum(x, y) >= threshold * np.maximum(x, y)))
                 at = at[at + step >= seen]
                 none = pa.nulls(len(at), pa.int64())
                 yield pa.RecordBatch.from_arrays([node.take(pa.array(at)), node.take(pa.array(at + step)), none, none],
@@ -170,8 +188,26 @@ def candidate_pairs(keys: DataFrame, reach: int) -> DataFrame:
     joints = (found.filter("place is not null").select("a", F.lead("a").over(follows).alias("b"), "bucket",
                                                        F.lead("bucket").over(follows).alias("next"))
               .filter("bucket = next").select("a", "b"))
-    return (found.filter("place is null").select("a", "b").union(joints).filter("a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = (found.filter("place is null").select("a", "b").union(joints).filter("a != b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return possible(pairs, keys, threshold)
+
+
+def possible(pairs: DataFrame, keys: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that may reach ``threshold``: two texts share at most the smaller count of every group."""
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(keys.select(F.col("node").alias(side), F.col("counts").alias(name)), side)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(c or bytes(GROUPS) for c in batch.column(i).to_pylist()), np.uint8)
+                    .reshape(-1, GROUPS) for i in (2, 3))
+            shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+            total = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
+            unknown = np.array([not (a.is_valid and b.is_valid) for a, b in zip(batch.column(2), batch.column(3), strict=True)], bool)
+            yield batch.select([0, 1]).filter(pa.array(unknown | (shared >= threshold * (total - shared) - 1e-9)))
+
+    return pairs.select("a", "b", "x", "y").mapInArrow(keep, "a binary, b binary")
 
 
 def candidate_texts(pairs: DataFrame, rows: DataFrame, first: DataFrame) -> DataFrame:
@@ -232,8 +268,8 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
     """
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
-    early = stored(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys")), 1))
-    late = stored(candidate_pairs(keys, 12))
+    early = stored(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys"), "size", "counts"), 1, threshold))
+    late = stored(candidate_pairs(keys, 12, threshold))
     bodies = stored(candidate_texts(early.union(late), rows, first))
     links = stored(verified(early, bodies, threshold))
     labels = components(links)
