@@ -21,7 +21,7 @@ from tessera.llm.corpus import prepare_workers, stored, texts
 
 SHINGLE_WORDS = 5
 #: Groups of shingle hashes whose counts bound how many shingles two texts share.
-GROUPS = 128
+GROUPS = 64
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,20 +140,21 @@ def sketches(rows: DataFrame, bands: int, picks: int) -> DataFrame:
 
 
 def candidate_pairs(keys: DataFrame, reach: int, threshold: float) -> DataFrame:
-    """Different ``a, b`` (a < b) that share a band: each text with the next ``reach`` ones of its bucket.
+    """Different ``a, b`` (a < b) that share a band but no ``label``: each text with the next ``reach`` ones of its bucket.
 
     Buckets are sorted runs over range partitions. A bucket of any size spreads over tasks and gives a number of
     pairs in proportion to its size; smaller ones give all pairs. Inside a bucket, texts that share the next band
     too stand together, as those most likely to be alike; the hash of the text settles the rest. Pairs whose sizes
-    or counts rule out a similarity of ``threshold`` are left out.
+    or counts rule out a similarity of ``threshold`` are left out before anything moves.
     """
     following = F.concat(F.slice("keys", 2, F.size("keys")), F.slice("keys", 1, 1))
     both = F.transform("keys", lambda key, i: F.struct(key.alias("key"), F.get(following, i).alias("next")))
-    rows = (keys.filter(F.size("keys") > 0).select("node", "size", F.posexplode(both).alias("band", "of"))
-            .select("node", "size", "band", "of.key", "of.next"))
+    rows = (keys.filter(F.size("keys") > 0).select("node", "size", "counts", "label", F.posexplode(both).alias("band", "of"))
+            .select("node", "size", "counts", "label", "band", "of.key", "of.next"))
     mixed_in = F.xxhash64("node", "band").bitwiseAND(F.lit(0xFFFFFFFF))
     order = [F.xxhash64("band", "key"), F.shiftleft(F.xxhash64("next"), 32).bitwiseOR(mixed_in)]
-    dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn"), "size").repartitionByRange("bucket", "turn")
+    dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn"), "size", F.xxhash64("label").alias("label"),
+                        "counts").repartitionByRange("bucket", "turn")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -165,13 +166,18 @@ def candidate_pairs(keys: DataFrame, reach: int, threshold: float) -> DataFrame:
                 continue
             first = first or batch.slice(0, 1)
             table = pa.Table.from_batches([tail, batch] if tail else [batch]).combine_chunks()
-            node, bucket = table.column(0).combine_chunks(), table.column(1).to_numpy()
-            size = table.column(3).to_numpy()
+            node, bucket, size, label = table.column(0).combine_chunks(), *(table.column(i).to_numpy() for i in (1, 3, 4))
+            counts, known = group_counts(table.column(5))
             seen = tail.num_rows if tail else 0
             for step in range(1, reach + 1):
                 x, y = size[:-step], size[step:]
-                at = np.flatnonzero((bucket[step:] == bucket[:-step]) & (np.minimum(x, y) >= threshold * np.maximum(x, y)))
+                at = np.flatnonzero((bucket[step:] == bucket[:-step]) & (label[step:] != label[:-step])
+                                    & (np.minimum(x, y) >= threshold * np.maximum(x, y)))
                 at = at[at + step >= seen]
+                # Two texts share at most the smaller count of every group.
+                shared = np.minimum(counts[at], counts[at + step]).sum(axis=1, dtype=np.int64)
+                possible = shared >= threshold * (size[at] + size[at + step] - shared) - 1e-9
+                at = at[possible | ~known[at] | ~known[at + step]]
                 none = pa.nulls(len(at), pa.int64())
                 yield pa.RecordBatch.from_arrays([node.take(pa.array(at)), node.take(pa.array(at + step)), none, none],
                                                  names=["a", "b", "bucket", "place"])
@@ -188,26 +194,15 @@ def candidate_pairs(keys: DataFrame, reach: int, threshold: float) -> DataFrame:
     joints = (found.filter("place is not null").select("a", F.lead("a").over(follows).alias("b"), "bucket",
                                                        F.lead("bucket").over(follows).alias("next"))
               .filter("bucket = next").select("a", "b"))
-    pairs = (found.filter("place is null").select("a", "b").union(joints).filter("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return possible(pairs, keys, threshold)
+    return (found.filter("place is null").select("a", "b").union(joints).filter("a != b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def possible(pairs: DataFrame, keys: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that may reach ``threshold``: two texts share at most the smaller count of every group."""
-    for side, name in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(keys.select(F.col("node").alias(side), F.col("counts").alias(name)), side)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(c or bytes(GROUPS) for c in batch.column(i).to_pylist()), np.uint8)
-                    .reshape(-1, GROUPS) for i in (2, 3))
-            shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-            total = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
-            unknown = np.array([not (a.is_valid and b.is_valid) for a, b in zip(batch.column(2), batch.column(3), strict=True)], bool)
-            yield batch.select([0, 1]).filter(pa.array(unknown | (shared >= threshold * (total - shared) - 1e-9)))
-
-    return pairs.select("a", "b", "x", "y").mapInArrow(keep, "a binary, b binary")
+def group_counts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of every text, one row each, and whether they are known."""
+    known = column.is_valid().to_numpy()
+    counts = np.frombuffer(b"".join(c or bytes(GROUPS) for c in column.to_pylist()), np.uint8)
+    return counts.reshape(-1, GROUPS), known
 
 
 def candidate_texts(pairs: DataFrame, rows: DataFrame, first: DataFrame) -> DataFrame:
@@ -263,23 +258,21 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> DataFrame:
     """``node, first_id, label``: the smallest document id and the class of every different text.
 
-    Candidates are compared in two rounds: the first few bands link most copies, the second takes all bands and
-    only texts that are still apart.
+    Candidates are compared in two rounds: the first few bands link most near copies, the second takes all bands,
+    looks further into large buckets, and pairs only texts that are still apart.
     """
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
-    early = stored(candidate_pairs(keys.select("node", F.slice("keys", 1, 4).alias("keys"), "size", "counts"), 1, threshold))
-    late = stored(candidate_pairs(keys, 12, threshold))
-    bodies = stored(candidate_texts(early.union(late), rows, first))
-    links = stored(verified(early, bodies, threshold))
+
+    def linked(texts_and_labels: DataFrame, reach: int) -> DataFrame:
+        pairs = stored(candidate_pairs(texts_and_labels, reach, threshold))
+        return stored(verified(pairs, stored(candidate_texts(pairs, rows, first)), threshold).select("a", "b"))
+
+    links = linked(keys.withColumn("keys", F.slice("keys", 1, 4)).withColumn("label", F.col("node")), 1)
     labels = components(links)
-    named = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-    rest = late.join(named("a"), "a", "left").join(named("b"), "b", "left")
-    apart = F.coalesce("label_a", "a") != F.coalesce("label_b", "b")
-    rest = rest.filter(apart).select("a", "b").join(links.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(verified(rest, bodies, threshold))
+    more = linked(keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), 60)
     if not more.isEmpty():
-        labels = components(links.select("a", "b").union(more.select("a", "b")))
+        labels = components(links.union(more))
     return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 
