@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ def hash_share(col: Column, share: float) -> Column:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, which cuts its lineage.
+    """``df`` written to a new folder below the shared one and read back, which cuts its lineage.
 
-    The files outlive any executor, so a lost machine costs only its own tasks.
+    The files outlive any executor, so a lost machine costs only its own tasks. Unlike a checkpoint, a written
+    table computes its rows once.
     """
-    spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint()
+    path = f"{shared_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def prepare_workers(spark: SparkSession) -> None:

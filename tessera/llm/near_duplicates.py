@@ -219,6 +219,8 @@ def candidate_texts(pairs: DataFrame, rows: DataFrame, first: DataFrame) -> Data
 
 def verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts (``node, text``) align to at least ``threshold``, with their ``similarity``."""
+    # Comparing takes long for few bytes, so the number of tasks follows the pairs.
+    pairs = pairs.repartition(pairs.count() // 5_000 + 8)
     both = (pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
