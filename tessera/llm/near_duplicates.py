@@ -22,6 +22,8 @@ from tessera.llm.corpus import prepare_workers, stored, texts
 SHINGLE_WORDS = 5
 #: Groups of shingle hashes whose counts bound how many shingles two texts share.
 GROUPS = 64
+#: Texts of a bucket that are compared in one piece; larger buckets are cut into blocks of about so many.
+BLOCK = 256
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,63 +141,84 @@ def sketches(rows: DataFrame, bands: int, picks: int) -> DataFrame:
     return made.dropDuplicates(["node"])
 
 
-def candidate_pairs(keys: DataFrame, reach: int, threshold: float) -> DataFrame:
-    """Different ``a, b`` (a < b) that share a band but no ``label``: each text with the next ``reach`` ones of its bucket.
+def spread(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``node, band, group, block, whole``: every text in the group of its bucket, large buckets cut at random.
 
-    Buckets are sorted runs over range partitions. A bucket of any size spreads over tasks and gives a number of
-    pairs in proportion to its size; smaller ones give all pairs. Inside a bucket, texts that share the next band
-    too stand together, as those most likely to be alike; the hash of the text settles the rest. Pairs whose sizes
-    or counts rule out a similarity of ``threshold`` are left out before anything moves.
+    A group is what one task compares. All pairs of a bucket of up to ``BLOCK`` texts meet.
     """
-    following = F.concat(F.slice("keys", 2, F.size("keys")), F.slice("keys", 1, 1))
-    both = F.transform("keys", lambda key, i: F.struct(key.alias("key"), F.get(following, i).alias("next")))
-    rows = (keys.filter(F.size("keys") > 0).select("node", "size", "counts", "label", F.posexplode(both).alias("band", "of"))
-            .select("node", "size", "counts", "label", "band", "of.key", "of.next"))
-    mixed_in = F.xxhash64("node", "band").bitwiseAND(F.lit(0xFFFFFFFF))
-    order = [F.xxhash64("band", "key"), F.shiftleft(F.xxhash64("next"), 32).bitwiseOR(mixed_in)]
-    dealt = rows.select("node", order[0].alias("bucket"), order[1].alias("turn"), "size", F.xxhash64("label").alias("label"),
-                        "counts").repartitionByRange("bucket", "turn")
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        first, tail = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            first = first or batch.slice(0, 1)
-            table = pa.Table.from_batches([tail, batch] if tail else [batch]).combine_chunks()
-            node, bucket, size, label = table.column(0).combine_chunks(), *(table.column(i).to_numpy() for i in (1, 3, 4))
-            counts, known = group_counts(table.column(5))
-            seen = tail.num_rows if tail else 0
-            for step in range(1, reach + 1):
-                x, y = size[:-step], size[step:]
-                at = np.flatnonzero((bucket[step:] == bucket[:-step]) & (label[step:] != label[:-step])
-                                    & (np.minimum(x, y) >= threshold * np.maximum(x, y)))
-                at = at[at + step >= seen]
-                # Two texts share at most the smaller count of every group.
-                shared = np.minimum(counts[at], counts[at + step]).sum(axis=1, dtype=np.int64)
-                possible = shared >= threshold * (size[at] + size[at + step] - shared) - 1e-9
-                at = at[possible | ~known[at] | ~known[at + step]]
-                none = pa.nulls(len(at), pa.int64())
-                yield pa.RecordBatch.from_arrays([node.take(pa.array(at)), node.take(pa.array(at + step)), none, none],
-                                                 names=["a", "b", "bucket", "place"])
-            tail = table.slice(max(0, table.num_rows - reach)).combine_chunks().to_batches()[0]
-        # The ends of the task, so that a bucket that goes on in the next task stays in one piece.
-        if first:
-            for at, end in ((2 * part, first), (2 * part + 1, tail.slice(tail.num_rows - 1))):
-                yield pa.RecordBatch.from_arrays([end.column(0), end.column(0), end.column(1), pa.array([at], pa.int64())],
-                                                 names=["a", "b", "bucket", "place"])
-
-    found = stored(dealt.sortWithinPartitions("bucket", "turn", "node").mapInArrow(
-        pair, "a binary, b binary, bucket long, place long"))
-    follows = Window.orderBy("place")  # two rows per task
-    joints = (found.filter("place is not null").select("a", F.lead("a").over(follows).alias("b"), "bucket",
-                                                       F.lead("bucket").over(follows).alias("next"))
-              .filter("bucket = next").select("a", "b"))
-    return (found.filter("place is null").select("a", "b").union(joints).filter("a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    parts = F.ceil(F.col("n") / BLOCK)
+    block = F.pmod(F.xxhash64("node", "bucket"), parts)
+    return rows.join(buckets, "bucket").select("node", "band", F.xxhash64("bucket", block).alias("group"), block.alias("block"),
+                                               F.lit(True).alias("whole"))
+
+
+def crossed(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Like :func:`spread`, but all pairs of different labels meet, in buckets of any size.
+
+    A bucket becomes blocks of about ``BLOCK`` texts, and every two blocks a group. A label of many texts has
+    blocks of its own, which do not meet each other. So the work grows with the texts that are still apart.
+    """
+    rows = rows.join(buckets.select("bucket"), "bucket")
+    sizes = rows.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    owners = (sizes.groupBy("bucket", F.when(F.col("n") > BLOCK, F.col("label")).alias("owner"))
+              .agg(F.ceil(F.sum("n") / BLOCK).alias("parts")))
+    plans = stored(owners.groupBy("bucket").agg(F.collect_list(F.struct("owner", "parts")).alias("plan")))
+    # The blocks of the row's own label, or else those that small labels share.
+    own = F.coalesce(F.get(F.filter("plan", lambda p: p.owner == F.col("label")), F.lit(0)),
+                     F.get(F.filter("plan", lambda p: p.owner.isNull()), F.lit(0)))
+    placed = (rows.join(plans, "bucket").withColumn("own", own)
+              .withColumn("block", F.xxhash64("own.owner", F.pmod(F.xxhash64("node", "bucket"), F.col("own.parts")))))
+    met = F.filter("plan", lambda p: p.owner.isNull() | ~p.owner.eqNullSafe(F.col("own.owner")))
+    others = F.flatten(F.transform(met, lambda p: F.transform(F.sequence(F.lit(0).cast("long"), p.parts - 1),
+                                                              lambda i: F.xxhash64(p.owner, i))))
+    return placed.select("node", "band", "bucket", "block", F.explode(others).alias("other")).select(
+        "node", "band", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "block",
+        (F.col("block") == F.col("other")).alias("whole"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, cut only where its value changes."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            groups = table.column(0).to_numpy()
+            last = int(np.searchsorted(groups, groups[-1]))
+            if last:
+                yield table.slice(0, last).combine_chunks()
+            held = table.slice(last)
+    if held:
+        yield held.combine_chunks()
+
+
+def open_pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per group of ``table``, the row numbers of the pairs that only an alignment can settle.
+
+    Left out are pairs of one label, pairs that meet in an earlier band, and pairs whose sizes or counts rule out
+    a similarity of ``threshold``.
+    """
+    group, band, block, whole, size, label = (table.column(c).to_numpy() for c in ("group", "band", "block", "whole", "size", "label"))
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+    counts, known = group_counts(table.column("counts"))
+    edges = np.flatnonzero(np.diff(group)) + 1
+    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(group)], strict=True):
+        if end - start < 2:
+            continue
+        at = slice(start, end)
+        apart = label[at, None] != label[None, at]
+        if not whole[start]:
+            apart &= block[at, None] != block[None, at]
+        apart &= np.minimum.outer(size[at], size[at]) >= threshold * np.maximum.outer(size[at], size[at])
+        a, b = (x + start for x in np.nonzero(np.triu(apart, 1)))
+        met = keys[a, :band[start] + 1] == keys[b, :band[start] + 1]
+        first = met[:, -1] & ~met[:, :-1].any(axis=1)
+        a, b = a[first], b[first]
+        # Two texts share at most the smaller count of every group.
+        shared = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.int64)
+        possible = (shared >= threshold * (size[a] + size[b] - shared) - 1e-9) | ~known[a] | ~known[b]
+        if possible.any():
+            yield a[possible], b[possible]
 
 
 def group_counts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,43 +228,65 @@ def group_counts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return counts.reshape(-1, GROUPS), known
 
 
-def candidate_texts(pairs: DataFrame, rows: DataFrame, first: DataFrame) -> DataFrame:
-    """``node, text`` of every text in ``pairs``.
+def chosen_texts(nodes: DataFrame, rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``node, text`` of every text in ``nodes``.
 
     ``first`` (``node, first_id``) names one row of ``rows`` per text, so copies of a text are left out before
     texts move.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-    ends = ends.select(F.col("node").alias("end"), "first_id")
+    ends = nodes.select("node").distinct().join(first, "node").select(F.col("node").alias("end"), "first_id")
     chosen = rows.join(ends, (F.col("node") == F.col("end")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     return chosen.dropDuplicates(["doc_id", "node"]).select("node", "text")
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose texts (``node, text``) align to at least ``threshold``, with their ``similarity``."""
-    # Comparing takes long for few bytes, so the number of tasks follows the pairs.
-    pairs = pairs.repartition(pairs.count() // 5_000 + 8)
-    both = (pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: links of at least ``threshold`` that connect all texts of a group that are alike.
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likeness = [aligned_similarity(shingles(x), shingles(y), threshold)
-                        for x, y in zip(arrays(batch.column(2)), arrays(batch.column(3)), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(likeness, pa.float64())],
-                                             names=["a", "b", "similarity"])
-
-    words = both.select("a", "b", word_hashes(F.col("text_a")).alias("x"), word_hashes(F.col("text_b")).alias("y"))
-    return words.mapInArrow(align, "a binary, b binary, similarity double").filter(F.col("similarity") >= threshold)
+    ``seats`` says which texts meet (see :func:`spread`). Texts move only to groups where they have an open pair,
+    and pairs that other links of the group connect already are not aligned.
+    """
+    traits = keys.select("node", "size", "counts", "keys", F.xxhash64("label").alias("label"))
+    columns = ["group", "node", "band", "block", "whole", "size", "counts", "keys", "label"]
+    met = seats.join(traits, "node").select(*columns).repartition("group").sortWithinPartitions("group")
 
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            needed = np.zeros(table.num_rows, bool)
+            for a, b in open_pairs(table, threshold):
+                needed[a] = needed[b] = True
+            yield from table.filter(pa.array(needed)).combine_chunks().to_batches()
 
-def components(links: DataFrame) -> DataFrame:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            words = list(arrays(table.column("words").combine_chunks()))
+            found = []
+            for a, b in open_pairs(table, threshold):
+                members, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+                texts_of = [shingles(words[m]) for m in members.tolist()]
+                label = np.unique(table.column("label").to_numpy()[members], return_inverse=True)[1]
+                for i, j in places.reshape(2, -1).T.tolist():
+                    if label[i] != label[j] and aligned_similarity(texts_of[i], texts_of[j], threshold) >= threshold:
+                        label[label == label[j]] = label[i]
+                        found.append((members[i], members[j]))
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            node = table.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(ends[:, 0])), node.take(pa.array(ends[:, 1]))], names=["a", "b"])
+
+    open_rows = stored(met.mapInArrow(narrow, met.schema))
+    bodies = chosen_texts(open_rows, rows, first)
+    # Aligning takes long for few bytes, so the number of tasks follows the rows.
+    dealt = (open_rows.join(bodies, "node").select(*columns, "text").repartition(open_rows.count() // 2_000 + 8, "group")
+             .sortWithinPartitions("group").select(*columns, word_hashes(F.col("text")).alias("words")))
+    return stored(dealt.mapInArrow(align, "a binary, b binary"))
+
+
+def components(pairs: DataFrame) -> DataFrame:
     """``node, label`` for every linked node: the smallest node that it is connected to.
 
     Labels pass along the links until none changes. Every node has few links, so no key is hot.
     """
-    both = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-                  .union(links.select(F.col("b").alias("node"), F.col("a").alias("other"))))
+    both = stored(pairs.select(F.col("a").alias("node"), F.col("b").alias("other"))
+                  .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("other"))))
     labels = stored(both.groupBy("node").agg(F.min(F.least("node", "other")).alias("label")))
     while True:
         heard = both.join(labels, "node").select(F.col("other").alias("node"), F.col("label").alias("heard"))
@@ -260,21 +305,28 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> DataFrame:
     """``node, first_id, label``: the smallest document id and the class of every different text.
 
-    Candidates are compared in two rounds: the first few bands link most near copies, the second takes all bands,
-    looks further into large buckets, and pairs only texts that are still apart.
+    All texts that share a band are compared unless they are in one class already: first those of small buckets and
+    of random parts of large ones, which joins most large groups, then all that are still apart in large buckets.
     """
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
 
-    def linked(texts_and_labels: DataFrame, reach: int) -> DataFrame:
-        pairs = stored(candidate_pairs(texts_and_labels, reach, threshold))
-        return stored(verified(pairs, stored(candidate_texts(pairs, rows, first)), threshold).select("a", "b"))
-
-    links = linked(keys.withColumn("keys", F.slice("keys", 1, 4)).withColumn("label", F.col("node")), 1)
-    labels = components(links)
-    more = linked(keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), 60)
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    def shared(labelled: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+        """The texts of every bucket, and the buckets of over ``least`` texts that hold several labels."""
+        of_band = labelled.select("node", F.xxhash64("label").alias("label"), F.posexplode("keys").alias("band", "key"))
+        members = of_band.select("node", "label", "band", F.xxhash64("band", "key").alias("bucket"))
+        buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        return members, stored(buckets.filter((F.col("n") > least) & (F.col("low") != F.col("high"))).select("bucket", "n"))
+
+    alone = keys.withColumn("label", F.col("node"))
+    found = links(spread(*shared(alone, 1)), alone, rows, first, threshold)
+    labels = components(found)
+    joined = keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members, large = shared(joined, BLOCK)
+    if not large.isEmpty():
+        more = links(crossed(members, large), joined, rows, first, threshold)
+        if not more.isEmpty():
+            labels = components(found.union(more))
     return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 
