@@ -49,13 +49,12 @@ class ToxicityModel:
         return self.drift
 
     def segments(self, words: list[str], known: dict[str, float]) -> list[tuple[float, int, int]]:
-        """``(sum, start, end)`` of every maximal scoring segment of the different ``words`` of a text.
+        """``(sum, start, end)`` of every maximal scoring segment of the ``words`` of a text.
 
         ``known`` remembers word scores from text to text.
         """
-        for w in words:
-            if w not in known:
-                known[w] = self.word_score(w)
+        for w in set(words).difference(known):
+            known[w] = self.word_score(w)
         return maximal_segments([known[w] for w in words])
 
     def chance(self, best: float, n_words: int) -> float:
@@ -140,20 +139,17 @@ def train(labelled: DataFrame, max_features: int = 50_000, prior: float = 20.0,
 def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tuple[float, int, float, list[dict]]:
     """The best sum, the number of words, the score and the toxic passages of a text.
 
-    A word that returns in the text tells nothing new, so only its first place counts.
+    Every word counts at each of its places, so a passage is found even if its words stood in the text before.
     """
     if len(known) > 400_000:
         known.clear()
     words = WORD.findall(text)
-    segments = model.segments(list(dict.fromkeys(words)), known)
+    segments = model.segments(words, known)
     best = max((s for s, _, _ in segments), default=0.0)
     score = model.score(best, len(words))
     passages = []
     if score >= NOTABLE:
-        places: dict[str, tuple[int, int]] = {}
-        for m in WORD.finditer(text):
-            places.setdefault(m[0], m.span())
-        spans = list(places.values())
+        spans = [m.span() for m in WORD.finditer(text)]
         passages = [{"start": spans[a][0], "end": spans[b - 1][1], "sum": s} for s, a, b in segments
                     if model.score(s, len(words)) >= NOTABLE]
     return best, len(words), score, passages
