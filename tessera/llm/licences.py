@@ -19,7 +19,8 @@ SENTENCES = {
                       "Licensed under the Apache License, Version 2.0 (the \"License\")",
                       "This project is licensed under the Apache License 2.0"],
     "apache_comply": ["you may not use this file except in compliance with the License"],
-    "apache_copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache_copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+                    "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"],
     "mit_notice": ["Released under the MIT License", "Licensed under the MIT License",
                    "This project is licensed under the MIT License"],
     "mit_title": ["MIT License", "The MIT License (MIT)"],
@@ -80,16 +81,35 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
 
 
+def known_parts(sentences: dict[str, list[str]]) -> tuple[dict[str, str], dict[str, str]]:
+    """The identifier of every known part of a sentence, and a pattern of part identifiers for every sentence.
+
+    Sentences are split like texts. One of several parts, as around a colon, has numbered identifiers, which
+    must follow each other.
+    """
+    parts: dict[str, str] = {}
+    patterns = {}
+    for name, known in sentences.items():
+        ways = {}
+        for sentence in known:
+            for end in (LINE_END, WRAPPED_END):
+                plain = [p for s in re.split(end, sentence) if (p := re.sub(r"[^a-z0-9]+", " ", s.lower()).strip())]
+                names = [parts.setdefault(p, name if len(plain) == 1 else f"{name}_{i}") for i, p in enumerate(plain, 1)]
+                ways[" ".join(names)] = None
+        patterns[name] = f"(?:{'|'.join(ways)})"
+    return parts, patterns
+
+
 def recognise_licences(docs: DataFrame, sentences: dict[str, list[str]] | None = None,
                        rules: list[tuple[str, list[str]]] | None = None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``sentences`` (identifiers in text order) and ``licences`` (sorted names).
 
     A text without licence sentences, an empty or a null text has empty arrays; repeated sentences repeat
-    their identifier but name the licence once. Every row is kept, repeated rows too.
+    their identifier but name the licence once. A sentence with an end mark inside gives an identifier for each
+    part (see :func:`known_parts`). Every row is kept, repeated rows too.
     """
-    plain = {re.sub(r"[^a-z0-9]+", " ", s.lower()).strip(): name
-             for name, known in (sentences or SENTENCES).items() for s in known}
+    plain, patterns = known_parts(sentences or SENTENCES)
     known = F.create_map(*[F.lit(x) for pair in plain.items() for x in pair])
     longest = 2 * max(map(len, plain))  # punctuation and line breaks lengthen a sentence
 
@@ -99,7 +119,7 @@ def recognise_licences(docs: DataFrame, sentences: dict[str, list[str]] | None =
 
     def names(found: Column) -> list[Column]:
         line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-        return [F.when(line.rlike(" " + " .*(?<= )".join(need) + " "), F.lit(name)) for name, need in rules or RULES]
+        return [F.when(line.rlike(" " + " .*(?<= )".join(patterns[n] for n in need) + " "), F.lit(name)) for name, need in rules or RULES]
 
     found = texts(docs, id_col, text_col).select("doc_id", identifiers(LINE_END).alias("lines"),
                                                  identifiers(WRAPPED_END).alias("wrapped"))
