@@ -87,11 +87,12 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 64, miss: float = 0.05,
-                       rows_per_shard: int = 50_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       rows_per_shard: int = 50_000, queries_per_block: int = 50_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query, by Euclidean distance.
 
     Vectors lie in shards of at most about ``rows_per_shard`` rows, and fewer when that gives each task a
-    shard; every shard answers every query, and the best of all shards stay. ``miss`` bounds the chance to
+    shard; every shard answers every query, and the best of all shards stay. A task answers one block of about
+    ``queries_per_block`` queries, so its memory does not grow with the tables. ``miss`` bounds the chance to
     overlook a neighbour at the last distance. Unusable vectors (see :func:`usable`) take no part; only vectors
     of the query's own width answer; a query never meets rows of its own id. Equal distances go to the smaller
     id. A query without candidates has no row.
@@ -104,8 +105,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
     n = rows.count()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(-(-n // rows_per_shard), min(tasks, n // 2_000), 1)
-    data = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "v"), F.lit(shards)))
-    spread = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    blocks = max(-(-asked.count() // queries_per_block), 1)
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id", "v"), F.lit(parts))
+    each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    data = rows.withColumn("shard", dealt(shards)).withColumn("block", each(blocks))
+    spread = asked.withColumn("block", dealt(blocks)).withColumn("shard", each(shards))
 
     def answer(key: tuple, points: pd.DataFrame, wanted: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "vec_id", "score"]
@@ -118,7 +122,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
             parts.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": gaps}))
         return pd.concat(parts, ignore_index=True)
 
-    found = data.groupBy("width", "shard").cogroup(spread.groupBy("width", "shard")).applyInPandas(
+    found = data.groupBy("width", "shard", "block").cogroup(spread.groupBy("width", "shard", "block")).applyInPandas(
         answer, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
