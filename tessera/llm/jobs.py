@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    fingerprints, licences, mixing, near_duplicates, neighbours, packing, repeated_passages, secret_scan, token_counts,
-    toxicity,
+    exact_copies, fingerprints, licences, mixing, near_duplicates, neighbours, packing, repeated_passages, secret_scan,
+    source_divergence, token_counts, toxicity, whitening,
 )
 from tessera.sources.tables import read_table
 
@@ -68,3 +68,18 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that repeat."""
     return repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), with_text=False).drop("kept")
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors in their 32 leading principal directions, with variance 1 in each."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def copied_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return exact_copies.exact_copies(read_table(spark, root, "documents"))
