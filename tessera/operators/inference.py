@@ -7,12 +7,14 @@ tasks, retries with back-off, and an error column instead of failed jobs.
 
 from __future__ import annotations
 
+import base64
 import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from tessera.functions.columns import fill_template, latency_ms
 from tessera.operators.quantiles import exact_percentiles
 from tessera.session import ship_package
+from tessera.sources.files import read_jsonl, write_jsonl
 
 #: Default prompt for topic classification of a question.
 TOPIC_TEMPLATE = ("Classify the programming topic of the question below. Answer with one tag.\n\n"
@@ -107,6 +110,22 @@ def parse_inspection_responses(log: DataFrame) -> DataFrame:
         latency_ms(F.col("predictionLatency")).alias("latency_ms"))
 
 
+def defect_rates(log: DataFrame) -> DataFrame:
+    """Per camera (the folder of an image) and day: requests with a defect, with none, and without a usable result.
+
+    A request counts by its latest attempt, even where that failed after an earlier success.
+    """
+    labels = parse_inspection_responses(log.withColumn("request_id", F.struct("request_id", "image_uri")))
+    latest = labels.groupBy("request_id.request_id").agg(F.max(F.struct("sent_at", "request_id.image_uri", "label")).alias("last"))
+    defect, sound = (F.count_if(F.col("last.label") == label) for label in ("defect", "no_defect"))
+    return (latest.groupBy(F.regexp_extract("last.image_uri", "(?s)^(.*)/", 1).alias("camera"),
+                           F.to_date("last.sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"), defect.alias("defects"), sound.alias("sound"))
+            .select("camera", "day", "requests", "defects", "sound",
+                    (F.col("requests") - F.col("defects") - F.col("sound")).alias("unusable"),
+                    F.try_divide("defects", F.col("defects") + F.col("sound")).alias("defect_rate")))
+
+
 PERCENTILES = [0.75, 0.90, 0.95, 0.99]
 
 
@@ -179,51 +198,65 @@ RESPONSE_SCHEMA = T.StructType([T.StructField("response", T.StringType()), T.Str
                                 T.StructField("attempts", T.IntegerType())])
 
 
-def infer(df: DataFrame, model_factory: Callable[[], Callable[[list[str], dict], list[str]]],
-          input_col: str = "prompt", config: CallConfig | None = None) -> DataFrame:
+class _Caller:
+    """The model client of one task: it keeps its pace, tries again after failures and reports errors."""
+
+    def __init__(self, model: Callable, cfg: CallConfig):
+        self.model, self.cfg = model, cfg
+        self.pause = cfg.max_tasks / cfg.requests_per_second if cfg.requests_per_second else 0.0
+        self.next_call = 0.0
+
+    def answers(self, inputs: list) -> list[tuple[str | None, str | None, int]]:
+        """``(response, error, attempts)`` per input. A batch that keeps failing is asked again one by one."""
+        error, attempt = None, 0
+        while attempt <= self.cfg.max_retries:
+            if attempt:
+                time.sleep(self.cfg.backoff_seconds * 2 ** (attempt - 1))
+            time.sleep(max(0.0, self.next_call - time.monotonic()))
+            self.next_call = time.monotonic() + self.pause
+            attempt += 1
+            try:
+                out = [o if o is None or isinstance(o, str) else "".join(o) for o in self.model(inputs, self.cfg.sampling())]
+                if len(out) != len(inputs):
+                    raise ValueError("model returned a different number of outputs than inputs")
+                return [(o, None, attempt) for o in out]
+            except Exception as exc:  # the error is recorded per row instead of failing the job
+                error = f"{type(exc).__name__}: {exc}"
+        if len(inputs) > 1:
+            return [answer for one in inputs for answer in self.answers([one])]
+        return [(None, error, attempt)]
+
+
+def infer(df: DataFrame, model_factory: Callable[[], Callable[[list, dict], list]], input_col: str = "prompt",
+          config: CallConfig | None = None, files_col: str | None = None) -> DataFrame:
     """Run ``input_col`` through a user model; adds ``response``, ``error`` and ``attempts``.
 
     ``model_factory`` is called once per task to build a client; the client takes a batch of inputs and
-    the sampling settings and returns one text per input (streamed pieces already joined). With a
-    request rate, rows are spread over ``max_tasks`` tasks, which share it equally; without one, they stay in
-    the partitions they are in. A batch that keeps
-    failing after the retries marks its rows with the error text and does not fail the job.
+    the sampling settings and returns one answer per input: a text, or its pieces as they stream in, which are
+    joined. With ``files_col``, an array of binary files, each input is a pair of the text and the list of its
+    files. A null input is not sent and gets no response.
+
+    With a request rate, rows are spread over ``max_tasks`` tasks, which share it equally; without one, they stay in
+    the partitions they are in. An input that keeps failing after the retries gets the error text; the others of its
+    batch and the job go on.
     """
     cfg = config or CallConfig()
     schema = T.StructType(df.schema.fields + RESPONSE_SCHEMA.fields)
-    names = df.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = model_factory()
-        per_task_rate = (cfg.requests_per_second / cfg.max_tasks) if cfg.requests_per_second else None
-        last = 0.0
+        caller = _Caller(model_factory(), cfg)
         for pdf in batches:
-            responses, errors, attempts = [], [], []
-            for start in range(0, len(pdf), cfg.batch_size):
-                chunk = ["" if v is None else str(v) for v in pdf[input_col].iloc[start:start + cfg.batch_size]]
-                out, err, tries = None, None, 0
-                while tries <= cfg.max_retries:
-                    if per_task_rate:
-                        wait = last + 1.0 / per_task_rate - time.monotonic()
-                        if wait > 0:
-                            time.sleep(wait)
-                        last = time.monotonic()
-                    tries += 1
-                    try:
-                        out = list(client(chunk, cfg.sampling()))
-                        if len(out) != len(chunk):
-                            raise ValueError("model returned a different number of outputs than inputs")
-                        err = None
-                        break
-                    except Exception as exc:  # the error is recorded per row instead of failing the job
-                        err, out = f"{type(exc).__name__}: {exc}", None
-                        time.sleep(cfg.backoff_seconds * (2 ** (tries - 1)))
-                responses += out if out is not None else [None] * len(chunk)
-                errors += [err] * len(chunk)
-                attempts += [tries] * len(chunk)
-            result = pdf[names].copy()
-            result["response"], result["error"], result["attempts"] = responses, errors, attempts
-            yield result
+            inputs = [None if v is None else str(v) for v in pdf[input_col]]
+            if files_col:
+                inputs = [None if text is None else (text, [bytes(f) for f in files])
+                          for text, files in zip(inputs, pdf[files_col])]
+            sent = [i for i, v in enumerate(inputs) if v is not None]
+            rows = [(None, None, 0)] * len(inputs)
+            for start in range(0, len(sent), cfg.batch_size):
+                places = sent[start:start + cfg.batch_size]
+                for place, answer in zip(places, caller.answers([inputs[i] for i in places])):
+                    rows[place] = answer
+            yield pdf.assign(**{name: [r[i] for r in rows] for i, name in enumerate(RESPONSE_SCHEMA.names)})
 
     ship_package(df.sparkSession)
     paced = df.repartition(cfg.max_tasks) if cfg.requests_per_second else df
@@ -386,11 +419,73 @@ class WordEntityExtractor:
         return out
 
 
+def _base64(content: str) -> Column:
+    """A file in base64 on one line; Spark may break long ones."""
+    return F.regexp_replace(F.base64(F.col(content)), r"[\r\n]", "")
+
+
 def prediction_requests(images: DataFrame, content: str = "content", key: str = "path") -> DataFrame:
-    """One JSON prediction body per image: ``{"instances": [{"content": <base64 of the bytes>}]}``.
+    """One JSON prediction body per image: ``{"instances": [{"content": <base64 of the bytes>}]}``."""
+    body = F.to_json(F.struct(F.array(F.struct(_base64(content).alias("content"))).alias("instances")))
+    return images.select(key, body.alias("request"))
+
 
-    Spark's ``base64`` may break long output into lines; the breaks are removed so the body is one line.
+def inspect_images(images: DataFrame, model_factory, folder: str, config: CallConfig | None = None) -> DataFrame:
+    """Send each image to the user's model as ``{"image_bytes": <base64>}`` and store what comes back.
+
+    Requests, responses and errors are written to ``folder`` as JSON, one object per image, and read from there. An
+    image without content is not sent; one that fails has an error and leaves the others alone.
     """
-    b64 = F.regexp_replace(F.base64(F.col(content)), r"[\r\n]", "")
-    body = F.to_json(F.struct(F.array(F.struct(b64.alias("content"))).alias("instances")))
-    return images.select(key, body.alias("request"))
+    body = F.to_json(F.struct(_base64("content").alias("image_bytes")))
+    requests = images.select("image_id", "image_uri", F.when(F.col("content").isNotNull(), body).alias("request"))
+    answers = infer(requests, model_factory, "request", config).drop("attempts")
+    write_jsonl(answers, folder)
+    return read_jsonl(images.sparkSession, folder, answers.schema)
+
+
+class BrightnessInspector:
+    """A deterministic stand-in for an image-inspection service: files whose bytes are low on average are defects."""
+
+    def __call__(self, requests: list[str], settings: dict) -> list[str]:
+        out = []
+        for r in requests:
+            content = base64.b64decode(json.loads(r)["image_bytes"])
+            mean = sum(content) / max(len(content), 1)
+            label = "defect" if mean < 128 else "no_defect"
+            out.append(json.dumps({"predictionResult": {"annotations": [{"label": label, "score": mean / 255}]}}))
+        return out
+
+
+MEDIA_TYPES = ["image/png", "image/jpeg", "video/mp4", "audio/mpeg", "application/pdf"]
+
+
+def media_requests(items: DataFrame, media_types: list[str] = MEDIA_TYPES) -> DataFrame:
+    """Per ``request_id``: its ``parts`` in order, and ``unusable``, the ids of items that no model can take.
+
+    An item is a text, or a uri with one of the ``media_types`` in any case. Order is by position, then item id.
+    """
+    is_text = F.col("text").isNotNull() & F.col("uri").isNull()
+    is_media = F.col("uri").isNotNull() & F.col("text").isNull() & F.lower("mime_type").isin(media_types)
+    usable = F.coalesce(is_text | is_media, F.lit(False))
+    part = F.struct("text", "uri", F.when(~is_text, F.lower("mime_type")).alias("mime_type"))
+    return (items.groupBy("request_id")
+            .agg(F.array_sort(F.collect_list(F.struct("position", "item_id", part.alias("part")))).alias("items"),
+                 F.array_sort(F.collect_list(F.when(~usable, F.col("item_id")))).alias("unusable"))
+            .select("request_id", F.transform("items", lambda i: i["part"]).alias("parts"), "unusable"))
+
+
+def write_media_batch(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the requests that a model can take as JSON lines, and the others to quarantine, both below ``folder``.
+
+    Returns both as read back: ``request_id, parts`` and ``request_id, unusable``. A request with any unusable item is
+    quarantined as a whole.
+    """
+    spark = items.sparkSession
+    requests = media_requests(items).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = requests.filter(F.size("unusable") == 0).drop("unusable"), requests.filter(F.size("unusable") > 0).drop("parts")
+        write_jsonl(good, f"{folder}/requests")
+        write_jsonl(bad, f"{folder}/quarantine")
+    finally:
+        requests.unpersist()
+    return read_jsonl(spark, f"{folder}/requests", good.schema), read_jsonl(spark, f"{folder}/quarantine", bad.schema)

@@ -155,3 +155,23 @@ def predicted_totals(scored: DataFrame, by: str, prediction: str, k: int = 10) -
     return (scored.groupBy(by)
             .agg(F.sum(prediction).cast("long").alias("total_predicted_purchases"))
             .orderBy(F.desc("total_predicted_purchases"), F.asc(by)).limit(k))
+
+
+def purchase_funnel(sessions: DataFrame, steps: int = 6) -> DataFrame:
+    """Per channel and step from 1 on: how many sessions get at least so far, and their share of all.
+
+    A session is a visitor and visit id, however often it was exported; it gets as far as the largest action code of
+    all its hits, and belongs to the channel of its earliest row. Codes that are no numbers do not count.
+    """
+    codes = F.transform("hits.eCommerceAction.action_type", lambda code: code.try_cast("long"))
+    first_row = F.min(F.struct("visitStartTime", "table_suffix", "channelGrouping"))["channelGrouping"]
+    reached = (sessions.select("fullVisitorId", "visitId", "visitStartTime", "table_suffix", "channelGrouping",
+                               F.array_max(codes).alias("progress"))
+               .groupBy("fullVisitorId", "visitId")
+               .agg(first_row.alias("channelGrouping"), F.max("progress").alias("progress")))
+    counts = reached.groupBy("channelGrouping").agg(
+        F.count(F.lit(1)).alias("all"),
+        F.array(*[F.struct(F.lit(s).alias("step"), F.count_if(F.col("progress") >= s).alias("sessions"))
+                  for s in range(1, steps + 1)]).alias("reached"))
+    return (counts.select("channelGrouping", "all", F.inline("reached"))
+            .select("channelGrouping", "step", "sessions", (F.col("sessions") / F.col("all")).alias("share")))

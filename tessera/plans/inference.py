@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import inference as I
+from tessera.sources.store import fresh_name, store_root
 from tessera.sources.tables import read_table
 
 NL = "chr(10)"
@@ -144,3 +145,46 @@ def assemble_parts(spark: SparkSession, root: str) -> DataFrame:
         "text", F.lit("Inspect the following images for surface defects. Answer defect or no_defect per image."))
     items = log.select("request_id", F.col("image_uri").alias("uri")).distinct().withColumn("position", F.lit(0))
     return I.assemble_parts(requests, items)
+
+
+def media_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of mixed text and media in order, written as a batch; those with unusable items are quarantined."""
+    folder = f"{store_root(spark, 'exports')}/{fresh_name('media-requests')}"
+    return I.write_media_batch(read_table(spark, root, "media_items"), folder)[0]
+
+
+MEDIA_REQUEST_BATCH_SQL = """
+WITH i AS (SELECT *, text IS NOT NULL AND uri IS NULL AS is_text,
+                  uri IS NOT NULL AND text IS NULL AND coalesce(lower(mime_type) IN
+                    ('image/png', 'image/jpeg', 'video/mp4', 'audio/mpeg', 'application/pdf'), false) AS is_media
+           FROM media_items)
+SELECT request_id, list({'text': text, 'uri': uri, 'mime_type': CASE WHEN is_media THEN lower(mime_type) END}
+                        ORDER BY position, item_id) AS parts
+FROM i GROUP BY request_id HAVING bool_and(is_text OR is_media)
+"""
+
+
+def inspect_images(spark: SparkSession, root: str) -> DataFrame:
+    """Every inspection image sent to a model (stand-in), with its stored request and response."""
+    folder = f"{store_root(spark, 'exports')}/{fresh_name('inspections')}"
+    return I.inspect_images(read_table(spark, root, "inspection_images"), I.BrightnessInspector, folder)
+
+
+def defect_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Defects found per camera and day."""
+    return I.defect_rates(read_table(spark, root, "inspection_log"))
+
+
+DEFECT_RATES_SQL = """
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sent_at DESC) AS nth FROM inspection_log),
+r AS (SELECT CASE WHEN contains(image_uri, '/') THEN regexp_replace(image_uri, '/[^/]*$', '') ELSE '' END AS camera,
+             CAST(timezone('UTC', sent_at) AS DATE) AS day,
+             CASE WHEN json_valid(response)
+                  THEN json_extract_string(response, '$.predictionResult.annotations[0].label') END AS label
+      FROM a WHERE nth = 1),
+c AS (SELECT camera, day, count(*) AS requests, count(*) FILTER (label = 'defect') AS defects,
+             count(*) FILTER (label = 'no_defect') AS sound FROM r GROUP BY 1, 2)
+SELECT *, requests - defects - sound AS unusable,
+       CASE WHEN defects + sound > 0 THEN defects / (defects + sound) END AS defect_rate
+FROM c
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tessera.operators import models as M
 from tessera.operators import web
 from tessera.plans.stored import model_for
+from tessera.sources.ingest import DAY_KEY, ingest_visits
+from tessera.sources.store import BucketedTable, fresh_name, store_root
 from tessera.sources.tables import read_table
 
 SESSIONS = "web_sessions"
@@ -217,3 +219,41 @@ def rank_prospects(spark: SparkSession, root: str) -> DataFrame:
                           (F.col("probability") >= 0.5).cast("int").alias("predicted_will_buy_on_return_visit"),
                           "probability")
             .orderBy(F.desc("probability"), "fullVisitorId", "visitId"))
+
+
+def visit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load all daily shards into a fresh table that holds each visit once, and list its visits."""
+    table = BucketedTable(spark, store_root(spark, "tables"), fresh_name("visits"), DAY_KEY)
+    visits = ingest_visits(spark, read_table(spark, root, SESSIONS), table)
+    return visits.select(
+        "fullVisitorId", "visitId", "visitNumber", "visitStartTime", "date", "channelGrouping", "totals.pageviews",
+        "totals.timeOnSite", "totals.transactions", "totals.transactionRevenue", "device.browser", "device.operatingSystem",
+        "geoNetwork.country", "geoNetwork.city", "trafficSource.source", "trafficSource.medium",
+        F.col("hits.page.pagePath").alias("page_paths"), "table_suffix")
+
+
+VISIT_INGEST_SQL = """
+WITH v AS (SELECT * EXCLUDE (table_suffix), min(table_suffix) AS table_suffix FROM web_sessions GROUP BY ALL)
+SELECT fullVisitorId, visitId, visitNumber, visitStartTime, date, channelGrouping, totals.pageviews, totals.timeOnSite,
+       totals.transactions, totals.transactionRevenue, device.browser, device.operatingSystem, geoNetwork.country,
+       geoNetwork.city, trafficSource.source, trafficSource.medium,
+       list_transform(hits, lambda h: h.page.pagePath) AS page_paths, table_suffix
+FROM v
+"""
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per traffic channel that reach each step towards a purchase."""
+    return web.purchase_funnel(read_table(spark, root, SESSIONS))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH r AS (SELECT fullVisitorId, visitId, channelGrouping, visitStartTime, table_suffix,
+                  list_max(list_transform(hits, lambda h: TRY_CAST(h.eCommerceAction.action_type AS BIGINT))) AS progress
+           FROM web_sessions),
+s AS (SELECT first(channelGrouping ORDER BY visitStartTime, table_suffix, channelGrouping) AS channelGrouping,
+             coalesce(max(progress), 0) AS progress FROM r GROUP BY fullVisitorId, visitId)
+SELECT channelGrouping, CAST(step AS INTEGER) AS step, count(*) FILTER (progress >= step) AS sessions,
+       count(*) FILTER (progress >= step) / count(*) AS share
+FROM s, range(1, 7) t(step) GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Validated ingest of raw trips into a stored table partitioned by pickup month."""
+"""Ingest of raw trips and of daily visit shards into stored tables, partitioned by month and by day."""
 
 from __future__ import annotations
 
@@ -41,3 +41,24 @@ def ingest_trips(spark: SparkSession, raw: DataFrame, table: BucketedTable, quar
     finally:
         keyed.unpersist()
     return table.read().drop(MONTH_KEY)
+
+
+#: Integer key of a visit's day (yyyymmdd, 0 for anything else); the stored table keeps one folder per day.
+DAY_KEY = "visit_day_key"
+
+
+def ingest_visits(spark: SparkSession, rows: DataFrame, table: BucketedTable) -> DataFrame:
+    """Add the visits of one or more daily shards to ``table`` and return all its visits, each once.
+
+    Rows that are equal in all columns but the shard, nested records and their order included, are one visit, which
+    keeps the smallest shard. Only the days present in ``rows`` are read and written again, so a late visit touches
+    its own day alone. Shards may come in any order, together or one by one, and again: the table is the same.
+    """
+    keyed = rows.withColumn(DAY_KEY, F.coalesce(F.expr("try_cast(date AS int)"), F.lit(0)))
+    current = table.current_version()
+    days = sorted(r[0] for r in keyed.select(DAY_KEY).distinct().collect())
+    known = keyed if current is None else table.read(current, days).unionByName(keyed)
+    content = [c for c in known.columns if c != "table_suffix"]
+    visits = known.groupBy(*content).agg(F.min("table_suffix").alias("table_suffix")).select(*known.columns)
+    table.commit((current or 0) + 1, visits, None if current is None else days, current)
+    return table.read().drop(DAY_KEY)

@@ -238,9 +238,9 @@ class BucketedTable:
         """Write ``rows`` (all rows of the ``touched`` buckets; all buckets when ``touched`` is None) as
         ``version`` on top of the ``base`` version's manifest."""
         folder = f"{self.path}/v{version:010d}"
-        # clustered by bucket first, so each bucket folder receives one file per task that holds it
+        # clustered by bucket first, so that small buckets get one file; a large one is split over several tasks
         (rows.withColumn(f"_{self.bucket_col}", F.col(self.bucket_col))
-         .repartition(f"_{self.bucket_col}")
+         .hint("rebalance", f"_{self.bucket_col}")
          .write.mode("overwrite").partitionBy(f"_{self.bucket_col}").parquet(folder))
         written = [int(n.split("=", 1)[1]) for n in _FS(self.spark, folder).list_names()
                    if n.startswith(f"_{self.bucket_col}=")]

@@ -13,7 +13,7 @@ from tessera.session import build_session
 
 TABLES = ["taxi_trips", "web_sessions", "tourney_games", "team_stats", "soccer_matches", "match_events",
           "soccer_players", "shop_users", "shop_products", "shop_order_items", "forum_questions",
-          "inspection_log", "embeddings", "documents", "benchmark", "labels", "conversations", "pages"]
+          "inspection_log", "inspection_images", "report_pages", "report_images", "media_items", "embeddings", "documents", "benchmark", "labels", "conversations", "pages"]
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +53,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return _norm(tuple(v.values()))  # a struct, its fields in order
     if hasattr(v, "asDict"):
         return _norm(tuple(v))
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:

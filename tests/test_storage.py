@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import customers as C
 from tessera.operators import trips as T
 from tessera.operators import vectors as V
-from tessera.sources.ingest import MONTH_KEY, ingest_trips
+from tessera.sources.ingest import DAY_KEY, MONTH_KEY, ingest_trips, ingest_visits
 from tessera.sources.merge import refresh_table, upsert
 from tessera.sources.store import BucketedTable, TableStore
 from tessera.streaming import jobs as Z
@@ -87,3 +87,44 @@ def test_index_update_replaces_vectors_and_keeps_one_cell_each(spark, sf01):
     first = emb.orderBy("vec_id").first()
     got = out.filter(F.col("vec_id") == first.vec_id).first().embedding
     assert got == [x * 2 for x in first.embedding]
+
+
+def test_visits_are_the_same_in_any_order_of_loading(spark, sf01):
+    sessions = spark.read.parquet(f"{sf01}/web_sessions.parquet")
+    base = tempfile.mkdtemp(prefix="tessera-visits-")
+    whole = BucketedTable(spark, base, "whole", DAY_KEY)
+    want = sorted(map(repr, ingest_visits(spark, sessions, whole).collect()))
+    content = [c for c in sessions.columns if c != "table_suffix"]
+    assert len(want) == sessions.select(*content).distinct().count()
+    # loads of some days each, the latest first, and one of them twice
+    shards = BucketedTable(spark, base, "shards", DAY_KEY)
+    for lo, hi in [("20170501", "2018"), ("20161101", "20170430"), ("2016", "20161031"), ("20161101", "20170430")]:
+        got = ingest_visits(spark, sessions.filter(F.col("table_suffix").between(lo, hi)), shards)
+    assert got.columns == sessions.columns and sorted(map(repr, got.collect())) == want
+
+
+def test_late_visit_rewrites_its_own_day_only(spark):
+    schema = ("fullVisitorId string, date string, hits array<struct<n:int,tags:array<string>>>, table_suffix string")
+    # made-up visits that differ in the order of nested values, in nulls or in case only
+    rows = [("a", "20170101", [(1, ["x", "y"])], "20170101"), ("a", "20170101", [(1, ["y", "x"])], "20170101"),
+            ("a", "20170101", [(1, None)], "20170102"), ("a", "20170101", None, "20170101"), ("A", "20170101", None, "20170101"),
+            ("b", "20170102", [], "20170102"), ("b", "20170102", None, "20170102")]
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="tessera-visits-"), "late", DAY_KEY)
+    assert ingest_visits(spark, spark.createDataFrame(rows, schema), table).count() == 7
+    late = [("a", "20170101", [(1, None)], "20170101"), ("c", "20170101", None, "20170103")]
+    visits = ingest_visits(spark, spark.createDataFrame(late, schema), table)
+    assert visits.count() == 8 and visits.filter("table_suffix = '20170102'").count() == 2
+    assert table.manifest(2)["buckets"] == {"20170101": 2, "20170102": 1}
+
+
+def test_large_bucket_is_written_by_several_tasks(spark):
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="tessera-large-"), "t", "month")
+    rows = spark.range(400_000).selectExpr("id", "cast(if(id % 100 = 0, 1, 2) as int) as month", "sha2(string(id), 256) as text")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        table.commit(1, rows, None, None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    files = [set(r[0] for r in table.read(1, [m]).select(F.input_file_name()).distinct().collect()) for m in (1, 2)]
+    assert len(files[0]) <= 2 < len(files[1]) and table.read().count() == 400_000
