@@ -22,8 +22,10 @@ from tessera.llm.corpus import prepare_workers, stored, texts
 SHINGLE_WORDS = 5
 #: Groups of shingle hashes whose counts bound how many shingles two texts share.
 GROUPS = 64
-#: Texts of a bucket that are compared in one piece; larger buckets are cut into blocks of about so many.
+#: Texts of a bucket that are compared in one piece; larger buckets are cut at random into blocks of about so many.
 BLOCK = 256
+#: Counters for how common shingles are. They decide on the order of shingles only, so their number costs no result.
+COUNTERS = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,38 +144,12 @@ def sketches(rows: DataFrame, bands: int, picks: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``node, band, group, block, whole``: every text in the group of its bucket, large buckets cut at random.
+    """``node, band, group``: every text in the group of its bucket, large buckets cut at random.
 
     A group is what one task compares. All pairs of a bucket of up to ``BLOCK`` texts meet.
     """
-    parts = F.ceil(F.col("n") / BLOCK)
-    block = F.pmod(F.xxhash64("node", "bucket"), parts)
-    return rows.join(buckets, "bucket").select("node", "band", F.xxhash64("bucket", block).alias("group"), block.alias("block"),
-                                               F.lit(True).alias("whole"))
-
-
-def crossed(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Like :func:`spread`, but all pairs of different labels meet, in buckets of any size.
-
-    A bucket becomes blocks of about ``BLOCK`` texts, and every two blocks a group. A label of many texts has
-    blocks of its own, which do not meet each other. So the work grows with the texts that are still apart.
-    """
-    rows = rows.join(buckets.select("bucket"), "bucket")
-    sizes = rows.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    owners = (sizes.groupBy("bucket", F.when(F.col("n") > BLOCK, F.col("label")).alias("owner"))
-              .agg(F.ceil(F.sum("n") / BLOCK).alias("parts")))
-    plans = stored(owners.groupBy("bucket").agg(F.collect_list(F.struct("owner", "parts")).alias("plan")))
-    # The blocks of the row's own label, or else those that small labels share.
-    own = F.coalesce(F.get(F.filter("plan", lambda p: p.owner == F.col("label")), F.lit(0)),
-                     F.get(F.filter("plan", lambda p: p.owner.isNull()), F.lit(0)))
-    placed = (rows.join(plans, "bucket").withColumn("own", own)
-              .withColumn("block", F.xxhash64("own.owner", F.pmod(F.xxhash64("node", "bucket"), F.col("own.parts")))))
-    met = F.filter("plan", lambda p: p.owner.isNull() | ~p.owner.eqNullSafe(F.col("own.owner")))
-    others = F.flatten(F.transform(met, lambda p: F.transform(F.sequence(F.lit(0).cast("long"), p.parts - 1),
-                                                              lambda i: F.xxhash64(p.owner, i))))
-    return placed.select("node", "band", "bucket", "block", F.explode(others).alias("other")).select(
-        "node", "band", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "block",
-        (F.col("block") == F.col("other")).alias("whole"))
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BLOCK))
+    return rows.join(buckets, "bucket").select("node", "band", F.xxhash64("bucket", block).alias("group"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -198,7 +174,7 @@ def open_pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray,
     Left out are pairs of one label, pairs that meet in an earlier band, and pairs whose sizes or counts rule out
     a similarity of ``threshold``.
     """
-    group, band, block, whole, size, label = (table.column(c).to_numpy() for c in ("group", "band", "block", "whole", "size", "label"))
+    group, band, size, label = (table.column(c).to_numpy() for c in ("group", "band", "size", "label"))
     keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(group), -1)
     counts, known = group_counts(table.column("counts"))
     edges = np.flatnonzero(np.diff(group)) + 1
@@ -207,8 +183,6 @@ def open_pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray,
             continue
         at = slice(start, end)
         apart = label[at, None] != label[None, at]
-        if not whole[start]:
-            apart &= block[at, None] != block[None, at]
         apart &= np.minimum.outer(size[at], size[at]) >= threshold * np.maximum.outer(size[at], size[at])
         a, b = (x + start for x in np.nonzero(np.triu(apart, 1)))
         met = keys[a, :band[start] + 1] == keys[b, :band[start] + 1]
@@ -246,7 +220,7 @@ def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame,
     and pairs that other links of the group connect already are not aligned.
     """
     traits = keys.select("node", "size", "counts", "keys", F.xxhash64("label").alias("label"))
-    columns = ["group", "node", "band", "block", "whole", "size", "counts", "keys", "label"]
+    columns = ["group", "node", "band", "size", "counts", "keys", "label"]
     met = seats.join(traits, "node").select(*columns).repartition("group").sortWithinPartitions("group")
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,6 +254,103 @@ def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame,
     return stored(dealt.mapInArrow(align, "a binary, b binary"))
 
 
+def shingle_lists(table: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return map(shingles, arrays(table.column("words")))
+
+
+def common_shingles(bodies: DataFrame) -> np.ndarray:
+    """How many shingles of ``bodies`` fall on each of ``COUNTERS`` counters."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for labelled in shingle_lists(batch):
+                np.add.at(total, (labelled % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = bodies.select("words").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.int64)
+    total[found["counter"]] = found["n"]
+    return total
+
+
+def sharing_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of texts that share a rare shingle and may be alike, if it is the rarest that they share.
+
+    They have in common at most what follows it in either text.
+    """
+    shingle, place, size, label = (table.column(c).to_numpy() for c in ("shingle", "place", "size", "label"))
+
+    def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        rest = np.minimum(size[a] - place[a], size[b] - place[b])
+        return (label[a] != label[b]) & (rest >= threshold / (1 + threshold) * (size[a] + size[b]) - 1e-9)
+
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(shingle)) + 1, [len(shingle)]])
+    ends = np.repeat(edges[1:], np.diff(edges))
+    found = [(np.zeros(0, np.int64),) * 2]
+    small = np.flatnonzero(np.repeat(np.diff(edges), np.diff(edges)) <= BLOCK)
+    for step in range(1, BLOCK):  # the neighbours of all texts at once
+        small = small[small + step < ends[small]]
+        if not len(small):
+            break
+        fit = small[possible(small, small + step)]
+        found.append((fit, fit + step))
+    for large in np.flatnonzero(np.diff(edges) > BLOCK):
+        group = np.arange(edges[large], edges[large + 1])
+        # The smaller text of a pair, or one of equal ones, has the shingle this early.
+        early = group[size[group] - place[group] >= 2 * threshold / (1 + threshold) * size[group] - 1e-9]
+        for at in range(0, len(early), BLOCK):
+            a, b = np.broadcast_arrays(early[at:at + BLOCK, None], group[None, :])
+            fit = possible(a, b)
+            found.append((a[fit], b[fit]))
+    return tuple(np.concatenate(ends) for ends in zip(*found))
+
+
+def rare_links(nodes: DataFrame, labels: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: all links of at least ``threshold`` between texts in ``nodes`` that have different ``labels``.
+
+    Two alike texts share one of the rarest shingles of both (a prefix filter), so texts meet at their rare shingles
+    only, and what very many texts have in common brings none of them together. No link is lost.
+    """
+    bodies = stored(chosen_texts(nodes, rows, first).join(labels.select("node", F.xxhash64("label").alias("label")), "node"))
+    bodies = bodies.select("node", "label", word_hashes(F.col("text")).alias("words"))
+    common = common_shingles(bodies)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = [], []
+            for labelled in shingle_lists(batch):
+                order = np.lexsort((labelled, common[(labelled % np.uint64(COUNTERS)).astype(np.int64)]))
+                sizes.append(len(labelled))
+                found.append(labelled[order[:len(labelled) - int(np.ceil(threshold * len(labelled) - 1e-9)) + 1]])
+            lengths = [len(f) for f in found]
+            row = pa.array(np.repeat(np.arange(batch.num_rows), lengths))
+            place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, lengths)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), batch.column("node").take(row),
+                 batch.column("label").take(row), pa.array(place), pa.array(np.array(sizes, np.int64)).take(row)],
+                names=["shingle", "node", "label", "place", "size"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            a, b = sharing_pairs(table, threshold)
+            node = table.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b))], names=["a", "b"])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(*(map(shingles, arrays(batch.column(c))) for c in ("words_a", "words_b")))
+            alike = pa.array([aligned_similarity(a, b, threshold) >= threshold for a, b in pairs], pa.bool_())
+            yield batch.select(["a", "b"]).filter(alike)
+
+    met = (bodies.mapInArrow(rarest, "shingle long, node binary, label long, place long, size long")
+           .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "a binary, b binary"))
+    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    with_texts = (pairs.join(bodies.select(F.col("node").alias("b"), F.col("words").alias("words_b")), "b")
+                  .join(bodies.select(F.col("node").alias("a"), F.col("words").alias("words_a")), "a"))
+    return stored(with_texts.select("a", "b", "words_a", "words_b").mapInArrow(align, "a binary, b binary"))
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """``node, label`` for every linked node: the smallest node that it is connected to.
 
@@ -305,8 +376,8 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> DataFrame:
     """``node, first_id, label``: the smallest document id and the class of every different text.
 
-    All texts that share a band are compared unless they are in one class already: first those of small buckets and
-    of random parts of large ones, which joins most large groups, then all that are still apart in large buckets.
+    Texts that share a band are compared: first those of small buckets and of random parts of large ones, which joins
+    most large groups, then those of large buckets that are still apart and share a rare shingle.
     """
     first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     keys = stored(sketches(rows, bands, picks))
@@ -321,10 +392,10 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
     alone = keys.withColumn("label", F.col("node"))
     found = links(spread(*shared(alone, 1)), alone, rows, first, threshold)
     labels = components(found)
-    joined = keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    joined = stored(keys.join(labels, "node", "left").select("node", "keys", F.coalesce("label", "node").alias("label")))
     members, large = shared(joined, BLOCK)
     if not large.isEmpty():
-        more = links(crossed(members, large), joined, rows, first, threshold)
+        more = rare_links(members.join(large, "bucket", "left_semi"), joined, rows, first, threshold)
         if not more.isEmpty():
             labels = components(found.union(more))
     return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
@@ -354,7 +425,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     members = text_classes(keyed(docs, id_col, text_col), threshold, bands, picks)
     first = F.min(F.struct(F.col("first_id").isNull().alias("last"), "first_id", "node")).alias("kept")
     kept = members.groupBy("label").agg(first).select("kept.first_id", F.col("kept.node").alias("kept_node"))
-    node = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    rows = docs.withColumn("_node", node)
-    return (rows.join(kept, (rows["_node"] == kept["kept_node"]) & rows[id_col].eqNullSafe(kept["first_id"]), "left_semi")
-            .dropDuplicates([id_col, "_node"]).select(*docs.columns))
+    # Rows travel as one column, so that theirs cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+                       F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("node"))
+    return (rows.join(kept, (rows["node"] == kept["kept_node"]) & rows["doc_id"].eqNullSafe(kept["first_id"]), "left_semi")
+            .dropDuplicates(["doc_id", "node"]).select("row.*"))
