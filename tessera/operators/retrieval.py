@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tessera.functions.columns import fill_template
 from tessera.operators import vectors as V
 from tessera.operators.inference import CallConfig, infer
-from tessera.session import shared_dir, ship_package
+from tessera.session import ship_package
 
 
 def chunk_documents(docs: DataFrame, size: int = 1000, overlap: int = 100, id_col: str = "doc_id",
@@ -112,15 +112,10 @@ def search_chunks(queries: DataFrame, chunks: DataFrame, column: str = "chunk_em
     q = queries.select(F.col(query_id).cast("long").alias("id"), F.col(query_vec).alias("v"),
                        F.size(query_vec).alias("dim"))
     q = V.usable(q, "id", "v", nonzero=True)
-    # Chunks are numbered in their order, so ties go to the first; written once, so that the numbers stay.
-    shared_dir(chunks.sparkSession)
     c = (V.usable(chunks.select("doc_id", "chunk_number", F.col(column).alias("v")), "doc_id", "v", nonzero=True)
-         .orderBy("doc_id", "chunk_number")
-         .select(F.monotonically_increasing_id().alias("id"), "doc_id", "chunk_number", "v", F.size("v").alias("dim"))
-         .checkpoint())
-    top = V.block_top_k(q, c.select("id", "v", "dim"), top_n, cosine=True)
-    return (top.join(c.select(F.col("id").alias("neighbor_id"), "doc_id", "chunk_number"), "neighbor_id")
-            .select(F.col("query_id").alias(query_id), "rank", "doc_id", "chunk_number", "score"))
+         .select(F.xxhash64("doc_id", "chunk_number").alias("id"), "doc_id", "chunk_number", "v", F.size("v").alias("dim")))
+    top = V.block_top_k(q, c, top_n, cosine=True, names=("doc_id", "chunk_number"))
+    return top.select(F.col("query_id").alias(query_id), "rank", "doc_id", "chunk_number", "score")
 
 
 def citations(hits: DataFrame, chunks: DataFrame, query_id: str = "query_id", best_only: bool = False) -> DataFrame:

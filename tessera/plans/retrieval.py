@@ -3,14 +3,14 @@ question embeddings and hybrid keyword + vector search (see ``tessera.plans.web`
 
 from __future__ import annotations
 
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import inference as I
+from tessera.operators import keywords as K
 from tessera.operators import retrieval as R
 from tessera.operators import vectors as V
 from tessera.plans.vectors import question_corpus
@@ -96,34 +96,29 @@ def embed_questions(spark: SparkSession, root: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, root: str, n: int = 10, per_list: int = 20, rrf_k: int = 60) -> DataFrame:
     """Every question's title searched against the question corpus by keywords and by vectors, merged.
 
-    Keyword scores are cosine similarities of TF-IDF word vectors; vector scores are cosine similarities of
-    hashed character-trigram vectors, which also match spelling variants. Each side gives a ranked list of
+    Keyword scores come from a stored inverted index (BM25); vector scores are cosine similarities of hashed
+    character-trigram vectors, which also match spelling variants. Each side gives a ranked list of
     ``per_list`` documents per query; the lists are merged by reciprocal rank fusion (Cormack et al., 2009):
     score = sum of 1 / (rrf_k + rank). Useful to find questions posted again under a new id.
     """
     corpus = question_corpus(spark, root).select(F.col("id").cast("long"), "title")
     queries = read_table(spark, root, "forum_questions").select(F.col("id").cast("long"), "title")
-    words = [RegexTokenizer(inputCol="title", outputCol="_w", pattern=r"\W+", toLowercase=True),
-             HashingTF(inputCol="_w", outputCol="_tf", numFeatures=1024), IDF(inputCol="_tf", outputCol="_idf"),
-             Normalizer(inputCol="_idf", outputCol="_n")]
-    grams = [RegexTokenizer(inputCol="title", outputCol="_c", pattern="", gaps=True, toLowercase=True),
-             NGram(inputCol="_c", outputCol="_g", n=3), HashingTF(inputCol="_g", outputCol="_tf", numFeatures=1024),
-             Normalizer(inputCol="_tf", outputCol="_n")]
-    lists = []
-    for name, stages in [("keyword", words), ("vector", grams)]:
-        fitted = Pipeline(stages=stages).fit(corpus.withColumn("title", F.coalesce("title", F.lit(""))))
-
-        def vecs(df, fitted=fitted):
-            t = fitted.transform(df.withColumn("title", F.coalesce("title", F.lit(""))))
-            return t.select("id", F.transform(vector_to_array("_n"), lambda x: x.cast("float")).alias("v"),
-                            F.lit(1024).alias("dim"))
-
-        q = V.usable(vecs(queries), "id", "v", nonzero=True)
-        c = V.usable(vecs(corpus), "id", "v", nonzero=True)
-        top = V.block_top_k(q, c, per_list, cosine=True)
-        lists.append(top.select("query_id", F.col("neighbor_id").alias("doc_id"),
-                                F.col("rank").alias(f"{name}_rank")))
-    merged = lists[0].join(lists[1], ["query_id", "doc_id"], "full_outer")
+    store, name = TableStore(spark), f"keyword_index_{artifact_key(spark, root, ['forum_questions'])}"
+    if not store.exists(name):
+        K.build_keyword_index(store, name, corpus, "id", "title")
+    keyword = (K.keyword_search(store.read(name), queries, per_list, "id", "title")
+               .select("query_id", "doc_id", F.col("rank").alias("keyword_rank")))
+    grams = PipelineModel([
+        RegexTokenizer(inputCol="title", outputCol="_c", pattern="", gaps=True, toLowercase=True),
+        NGram(inputCol="_c", outputCol="_g", n=3), HashingTF(inputCol="_g", outputCol="_tf", numFeatures=1024)])
+
+    def vectors(df: DataFrame) -> DataFrame:
+        counted = grams.transform(df.withColumn("title", F.coalesce("title", F.lit(""))))
+        return V.usable(counted.select("id", vector_to_array("_tf").alias("v"), F.lit(1024).alias("dim")), "id", "v", nonzero=True)
+
+    vector = (V.block_top_k(vectors(queries), vectors(corpus), per_list, cosine=True)
+              .select("query_id", F.col("neighbor_id").alias("doc_id"), F.col("rank").alias("vector_rank")))
+    merged = keyword.join(vector, ["query_id", "doc_id"], "full_outer")
     rrf = (F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("keyword_rank")), F.lit(0.0))
            + F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("vector_rank")), F.lit(0.0)))
     scored = merged.withColumn("rrf_score", rrf)
@@ -183,19 +178,18 @@ def search_images(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
 def duplicate_questions(spark: SparkSession, root: str, min_score: float = 0.97) -> DataFrame:
     """Pairs of questions whose titles are near copies: a question posted again under a new id.
 
-    Titles become unit-length hashed character-trigram vectors (spelling and case variants stay close);
-    all pairs with cosine similarity of at least ``min_score`` are found with the blocked pair search.
+    Titles are trimmed, lower-cased and compared by their character trigrams, which stay alike under small changes.
+    Equal titles are compared once; a title of fewer than three characters has no near copies.
     """
-    questions = read_table(spark, root, "forum_questions").select(
-        F.col("id").cast("long"), F.lower(F.trim(F.coalesce("title", F.lit("")))).alias("title"))
-    grams = Pipeline(stages=[
-        RegexTokenizer(inputCol="title", outputCol="_c", pattern="", gaps=True, toLowercase=True),
-        NGram(inputCol="_c", outputCol="_g", n=3), HashingTF(inputCol="_g", outputCol="_tf", numFeatures=1024),
-        Normalizer(inputCol="_tf", outputCol="_n")]).fit(questions)
-    vecs = grams.transform(questions).select(
-        F.col("id").alias("vec_id"), F.transform(vector_to_array("_n"), lambda x: x.cast("float")).alias("embedding"))
-    pairs = V.cosine_pairs(vecs, min_score)
-    titles = read_table(spark, root, "forum_questions").select("id", "title")
-    return (pairs.join(titles.select(F.col("id").alias("i"), F.col("title").alias("title_i")), "i")
-            .join(titles.select(F.col("id").alias("j"), F.col("title").alias("title_j")), "j")
-            .select("i", "j", "score", "title_i", "title_j"))
+    questions = read_table(spark, root, "forum_questions").select(F.col("id").cast("long"), "title")
+    known = questions.withColumn("text", F.lower(F.trim("title"))).filter(F.char_length("text") > 2)
+    texts = known.groupBy("text").agg(F.min("id").alias("text_id"))
+    pairs = K.sparse_cosine_pairs(K.term_counts(texts, "text_id", K.trigrams(F.col("text"))), min_score)
+    alike = pairs.union(texts.select("text_id", "text_id", F.lit(1.0)))
+    members = known.join(texts, "text").select("text_id", "id", "title")
+    a, b = (members.select(F.col("text_id").alias(f"text_{n}"), F.struct("id", "title").alias(n)) for n in ("a", "b"))
+    met = (alike.join(a, alike["i"] == a["text_a"]).join(b, alike["j"] == b["text_b"])
+           .filter((F.col("i") != F.col("j")) | (F.col("a.id") < F.col("b.id")))
+           .select("score", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")))
+    return met.select(F.col("low.id").alias("i"), F.col("high.id").alias("j"), "score", F.col("low.title").alias("title_i"),
+                      F.col("high.title").alias("title_j"))
