@@ -2,21 +2,23 @@
 
 Feature handling is the same for every model so that training, evaluation and scoring rows are built by
 one rule: numeric and boolean inputs become doubles with NULLs replaced by the training mean; strings
-become categories (one-hot, in alphabetical order), where NULL and values unseen in training add nothing.
+become categories (one-hot, in alphabetical order), where NULL and values unseen in training add nothing. Strings
+with no bound on their values, such as the site a visitor came from, are hashed to a fixed number of places instead,
+so that no list of them is ever gathered.
 Fitting runs distributed in MLlib (gradients and normal equations are summed on executors); only the fitted
 coefficients and centres, which are model-sized, reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,18 +30,21 @@ from tessera.functions.columns import grade_auc, seeded_fraction
 LABEL = "_label"
 FEATURES = "_features"
 PROB = "_prob"
+#: Places that hashed inputs share.
+HASHED_PLACES = 4096
 
 
 @dataclass
 class FeatureSpec:
-    """Which input columns are numeric and which are categories, in model order."""
+    """Which input columns are numeric, which are categories and which are hashed, in model order."""
 
     numeric: list[str]
     categorical: list[str]
+    hashed: list[str] = field(default_factory=list)
 
     @property
     def inputs(self) -> list[str]:
-        return self.categorical + self.numeric
+        return self.categorical + self.numeric + self.hashed
 
 
 def infer_features(df: DataFrame, label: str | None, exclude: tuple[str, ...] = ()) -> FeatureSpec:
@@ -75,6 +80,9 @@ def _feature_stages(spec: FeatureSpec) -> list:
         stages.append(Imputer(inputCols=[f"_num_{c}" for c in spec.numeric],
                               outputCols=[f"_imp_{c}" for c in spec.numeric], strategy="mean"))
         vector_inputs += [f"_imp_{c}" for c in spec.numeric]
+    if spec.hashed:
+        stages.append(FeatureHasher(inputCols=spec.hashed, outputCol="_vec_hashed", numFeatures=HASHED_PLACES))
+        vector_inputs.append("_vec_hashed")
     stages.append(VectorAssembler(inputCols=vector_inputs, outputCol=FEATURES, handleInvalid="keep"))
     return stages
 
@@ -126,7 +134,8 @@ def model_spec(model: PipelineModel) -> FeatureSpec:
     for s in model.stages:
         if s.__class__.__name__ == "ImputerModel":
             numeric = [c[len("_num_"):] for c in s.getInputCols()]
-    return FeatureSpec(numeric, categorical)
+    hashed = [c for s in model.stages if isinstance(s, FeatureHasher) for c in s.getInputCols()]
+    return FeatureSpec(numeric, categorical, hashed)
 
 
 def _clean(df: DataFrame) -> DataFrame:
@@ -223,7 +232,8 @@ def weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
     Categorical inputs list one weight per category seen in training, in category order (unseen or NULL
     categories weigh 0); numeric inputs carry one weight, the intercept is ``__INTERCEPT__``. Summing the
-    applicable weights and the intercept gives the model's score on the original (unscaled) inputs.
+    applicable weights and the intercept gives the model's score on the original (unscaled) inputs. Hashed inputs
+    have no weights of their own and are listed without any.
     """
     spec = model_spec(model)
     lr = [s for s in model.stages if isinstance(s, LogisticRegressionModel) or hasattr(s, "coefficients")][-1]
@@ -242,6 +252,7 @@ def weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     for c in spec.numeric:
         rows.append((c, float(coef[pos]), None))
         pos += 1
+    rows += [(c, None, None) for c in spec.hashed]
     rows.append(("__INTERCEPT__", float(lr.intercept), None))
     schema = T.StructType([
         T.StructField("processed_input", T.StringType()),

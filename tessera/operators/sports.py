@@ -133,3 +133,13 @@ def register_sql_functions(spark) -> None:
                                            - ({gy - HALF_GOAL} - y * {PITCH_Y}) * ({gx} - x * {PITCH_X})),
                                        ({gx} - x * {PITCH_X}) * ({gx} - x * {PITCH_X})
                                        + ({gy - HALF_GOAL} - y * {PITCH_Y}) * ({gy + HALF_GOAL} - y * {PITCH_Y})))""")
+
+
+def player_expected_goals(shots: DataFrame, players: DataFrame) -> DataFrame:
+    """Per player: shots, goals, the sum of ``xg`` and how far the goals exceed it. Unknown players have no name."""
+    totals = shots.groupBy("playerId").agg(F.count("*").alias("shots"), F.count_if("isGoal").alias("goals"),
+                                           F.sum("xg").alias("expected_goals"))
+    names = players.select(F.col("wyId").alias("playerId"), F.concat("firstName", F.lit(" "), "lastName").alias("playerName"))
+    return totals.join(names, "playerId", "left").select(
+        "playerId", "playerName", "shots", "goals", "expected_goals",
+        (F.col("goals") - F.col("expected_goals")).alias("goals_above_expected"))

@@ -152,24 +152,55 @@ def tourney_predictions(spark: SparkSession, root: str) -> DataFrame:
                          "prob_win")
 
 
+def bracket_forecast(spark: SparkSession, root: str, season: int = HOLDOUT_SEASON) -> DataFrame:
+    """The probability that each team of a tournament beats each other one, whether or not they met."""
+    model, _ = _tourney_model(spark, root)
+    games = read_table(spark, root, "tourney_games").filter(F.col("season") == season)
+    teams = S.mirror_outcomes(games).select("season", "seed", "school_ncaa").distinct()
+    opponents = teams.select("season", *[F.col(c).alias(f"opponent_{c}") for c in ("seed", "school_ncaa")])
+    pairs = (teams.join(opponents, "season").filter("school_ncaa != opponent_school_ncaa")
+             .withColumns({"game_id": F.lit(None).cast("string"), "label": F.lit(None).cast("string")}))
+    features = S.matchup_features(pairs, read_table(spark, root, "team_stats"), season)
+    return M.predict_proba(model, features, "prob_win").select(
+        "seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa", "prob_win")
+
+
+def _seed_model(spark: SparkSession, root: str):
+    rows = S.mirror_outcomes(read_table(spark, root, "tourney_games")).filter(F.col("season") < HOLDOUT_SEASON)
+    return model_for(spark, "seed_model", root, lambda: (M.fit_classifier(rows, "label", "win", SEED_SPEC), {}),
+                     ["tourney_games"])[0]
+
+
 def seed_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of a seeds-only win classifier, per input and per seed value."""
-    rows = S.mirror_outcomes(read_table(spark, root, "tourney_games")).filter(F.col("season") < HOLDOUT_SEASON)
-    model, _ = model_for(spark, "seed_model", root,
-                         lambda: (M.fit_classifier(rows, "label", "win", SEED_SPEC), {}), ["tourney_games"])
-    return M.weights(spark, model)
+    return M.weights(spark, _seed_model(spark, root))
+
+
+def seed_weight_ranking(spark: SparkSession, root: str, model_input: str = "seed") -> DataFrame:
+    """The seeds by what they add to a team's chances, best first."""
+    weights = M.weights(spark, _seed_model(spark, root)).filter(F.col("processed_input") == model_input)
+    return weights.select(F.inline("category_weights")).orderBy(F.desc("weight"), "category")
 
 
 XG_SPEC = M.FeatureSpec(numeric=["shotDistance", "shotAngle"], categorical=["shotType"])
 
 
-def expected_goals(spark: SparkSession, root: str, holdout: str = "World Invitational") -> DataFrame:
-    """Expected-goals model fitted outside one competition, scoring every shot of that competition."""
+def _scored_shots(spark: SparkSession, root: str, holdout: str) -> DataFrame:
+    """The shots of one competition with ``xg`` from the stored model, which is fitted on all others."""
     shots = S.shot_features(read_table(spark, root, "match_events")).filter(F.col("shotDistance").isNotNull())
     matches = read_table(spark, root, "soccer_matches").select(F.col("wyId").alias("matchId"), "competitionName")
     rows = shots.join(matches, "matchId").filter(F.col("competitionName").isNotNull())
     model, _ = model_for(spark, f"expected_goals_{holdout}", root,
                          lambda: (M.fit_classifier(rows.filter(F.col("competitionName") != holdout), "isGoal",
                                                    True, XG_SPEC), {}), ["match_events", "soccer_matches"])
-    scored = M.predict_proba(model, rows.filter(F.col("competitionName") == holdout), "xg")
-    return scored.select("id", "isGoal", "xg")
+    return M.predict_proba(model, rows.filter(F.col("competitionName") == holdout), "xg")
+
+
+def expected_goals(spark: SparkSession, root: str, holdout: str = "World Invitational") -> DataFrame:
+    """Expected-goals model fitted outside one competition, scoring every shot of that competition."""
+    return _scored_shots(spark, root, holdout).select("id", "isGoal", "xg")
+
+
+def player_expected_goals(spark: SparkSession, root: str, holdout: str = "World Invitational") -> DataFrame:
+    """Goals of each player in one competition against the goals to be expected from their shots."""
+    return S.player_expected_goals(_scored_shots(spark, root, holdout), read_table(spark, root, "soccer_players"))

@@ -114,11 +114,19 @@ def _fit_and_score(rows: DataFrame, spec: M.FeatureSpec):
     return model, M.regression_metrics(scored, "total_fare")
 
 
+def _fare_model(spark: SparkSession, root: str):
+    rows = T.fare_features(read_table(spark, root, TRIPS))
+    return model_for(spark, "fare_model", root, lambda: _fit_and_score(rows, FARE_SPEC), [TRIPS])
+
+
 def fare_model(spark: SparkSession, root: str) -> DataFrame:
     """Linear fare regression trained on bucket 1; error on bucket 2. The model is stored with its metrics."""
-    rows = T.fare_features(read_table(spark, root, TRIPS))
-    _, metrics = model_for(spark, "fare_model", root, lambda: _fit_and_score(rows, FARE_SPEC), [TRIPS])
-    return M.metrics_frame(spark, metrics, M.REGRESSOR_METRICS)
+    return M.metrics_frame(spark, _fare_model(spark, root)[1], M.REGRESSOR_METRICS)
+
+
+def fare_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with the fare that the stored model predicts."""
+    return M.predict_value(_fare_model(spark, root)[0], T.fare_features(read_table(spark, root, TRIPS)), "predicted_total_fare")
 
 
 def fare_model_compare(spark: SparkSession, root: str) -> DataFrame:

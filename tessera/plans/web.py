@@ -141,7 +141,7 @@ PURCHASE_SPEC = M.FeatureSpec(numeric=["is_mobile", "pageviews"], categorical=["
 RETURN_SPEC_BASELINE = M.FeatureSpec(numeric=["bounces", "time_on_site"], categorical=[])
 RETURN_SPEC_SESSION = M.FeatureSpec(
     numeric=["latest_ecommerce_progress", "bounces", "time_on_site", "pageviews"],
-    categorical=["source", "medium", "channelGrouping", "deviceCategory", "country"])
+    categorical=["channelGrouping", "deviceCategory", "country"], hashed=["source", "medium"])
 
 
 def stored_purchase_model(spark: SparkSession, root: str):
