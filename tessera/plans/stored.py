@@ -26,8 +26,3 @@ def model_for(spark: SparkSession, name: str, root: str, train: Callable[[], tup
     model, metrics = train()
     store.save(name, model, metrics, {"root": root, "key": key})
     return store.load(name), metrics
-
-
-def stored_metrics(spark: SparkSession, name: str) -> dict:
-    """Metrics saved with model ``name`` at training time (evaluation without new input)."""
-    return ModelStore(spark).stored(name)["metrics"]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.store import HadoopPath
+
 #: Leading bytes ("magic numbers") of the accepted image formats.
 PNG_MAGIC = bytes([0x89, 0x50, 0x4E, 0x47, 0x0D, 0x0A, 0x1A, 0x0A])
 JPEG_MAGIC = bytes([0xFF, 0xD8, 0xFF])
@@ -30,6 +32,30 @@ def load_images(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
             .select("path", "length", "kind", "content"))
 
 
+def pack_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the text files of each folder below ``root`` into one text, each under a header with its name.
+
+    Gives ``folder, file_index`` (the names of all files, in code point order), ``text_files`` (how many are text) and
+    ``packed``. A file is text if its bytes are valid UTF-8 without a zero byte, whatever its name; the bytes of
+    others are dropped where they are read. Each folder becomes one value. As in all folders that Spark reads, names
+    that begin with a dot or an underscore are left out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "content")
+    # Spark passes over files without content, so these are listed apart.
+    empty = [(path, b"") for path in HadoopPath(spark, root).empty_files() if path.split("/")[-1][0] not in "._"]
+    files = files.union(spark.createDataFrame(empty, files.schema))
+    text = F.col("content").cast("string")
+    is_text = F.is_valid_utf8(text) & ~F.contains(text, F.lit("\0"))
+    name = F.element_at(F.split("path", "/"), -1)
+    entry = F.concat(F.lit("----- File: "), name, F.lit(" -----\n"), text, F.lit("\n-------------------------\n"))
+    packed = files.select(F.element_at(F.split("path", "/"), -2).alias("folder"),
+                          F.struct(name.alias("name"), F.when(is_text, entry).alias("entry")).alias("file"))
+    found = packed.groupBy("folder").agg(F.array_sort(F.collect_list("file")).alias("files"))
+    entries = F.array_compact(F.transform("files", lambda f: f["entry"]))
+    return found.select("folder", F.transform("files", lambda f: f["name"]).alias("file_index"),
+                        F.size(entries).cast("long").alias("text_files"), F.array_join(entries, "").alias("packed"))
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per row, in files under ``path`` (replaced if present)."""
     df.write.mode("overwrite").json(path)

@@ -25,7 +25,7 @@ from tessera.session import shared_dir
 _VERSION = re.compile(r"^v(\d{10})$")
 
 
-class _FS:
+class HadoopPath:
     """Thin access to the Hadoop FileSystem of a path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,6 +46,15 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path)]
 
+    def empty_files(self) -> list[str]:
+        """Paths of all files without content below this path."""
+        found, files = [], self.fs.listFiles(self.path, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() == 0:
+                found.append(status.getPath().toString())
+        return found
+
     def write_text(self, p, text: str) -> None:
         out = self.fs.create(p, True)
         try:
@@ -82,8 +91,8 @@ class TableStore:
         self.spark = spark
         self.root = (root or store_root(spark, "tables")).rstrip("/")
 
-    def _table_fs(self, name: str) -> _FS:
-        return _FS(self.spark, f"{self.root}/{name}")
+    def _table_fs(self, name: str) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.root}/{name}")
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, oldest first."""
@@ -146,12 +155,6 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
         return self.spark.read.parquet(self.version_path(name, version))
 
-    def drop_old_versions(self, name: str, keep: int = 2) -> None:
-        """Remove all but the newest ``keep`` committed versions (they were written by this store)."""
-        fs = self._table_fs(name)
-        for v in self.versions(name)[:-keep]:
-            fs.delete(fs.child(f"v{v:010d}"))
-
 
 class ModelStore:
     """Fitted models saved under a name, each with its stored metrics."""
@@ -166,24 +169,20 @@ class ModelStore:
     def save(self, name: str, model, metrics: dict | None = None, info: dict | None = None) -> None:
         """Save ``model`` (an MLlib writable model) under ``name``, replacing an earlier one."""
         model.write().overwrite().save(f"{self.path(name)}/model")
-        fs = _FS(self.spark, self.path(name))
+        fs = HadoopPath(self.spark, self.path(name))
         fs.write_text(fs.child("metrics.json"), json.dumps({"metrics": metrics or {}, "info": info or {}}))
 
-    def save_metrics(self, name: str, metrics: dict, info: dict | None = None) -> None:
-        fs = _FS(self.spark, self.path(name))
-        fs.write_text(fs.child("metrics.json"), json.dumps({"metrics": metrics, "info": info or {}}))
-
     def load(self, name: str):
         from pyspark.ml import PipelineModel
 
         return PipelineModel.load(f"{self.path(name)}/model")
 
     def exists(self, name: str) -> bool:
-        fs = _FS(self.spark, self.path(name))
+        fs = HadoopPath(self.spark, self.path(name))
         return fs.exists(fs.child("metrics.json"))
 
     def stored(self, name: str) -> dict:
-        fs = _FS(self.spark, self.path(name))
+        fs = HadoopPath(self.spark, self.path(name))
         return json.loads(fs.read_text(fs.child("metrics.json")))
 
 
@@ -206,7 +205,7 @@ class BucketedTable:
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.bucket_col = bucket_col
-        self._fs = _FS(spark, self.path)
+        self._fs = HadoopPath(spark, self.path)
 
     def _manifest_path(self, version: int):
         return self._fs.child(f"_manifest_v{version:010d}.json")
@@ -242,7 +241,7 @@ class BucketedTable:
         (rows.withColumn(f"_{self.bucket_col}", F.col(self.bucket_col))
          .hint("rebalance", f"_{self.bucket_col}")
          .write.mode("overwrite").partitionBy(f"_{self.bucket_col}").parquet(folder))
-        written = [int(n.split("=", 1)[1]) for n in _FS(self.spark, folder).list_names()
+        written = [int(n.split("=", 1)[1]) for n in HadoopPath(self.spark, folder).list_names()
                    if n.startswith(f"_{self.bucket_col}=")]
         base_man = self.manifest(base) if base is not None else None
         buckets = dict(base_man["buckets"]) if base_man and touched is not None else {}
@@ -282,7 +281,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     parts = []
     for p in paths:
-        fs = _FS(spark, p)
+        fs = HadoopPath(spark, p)
         if fs.exists():
             st = fs.fs.getFileStatus(fs.path)
             total = fs.fs.getContentSummary(fs.path).getLength()
