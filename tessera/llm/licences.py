@@ -71,9 +71,10 @@ RULES = [
     ("Proprietary", ["reserved"]),
 ]
 
-#: Where a sentence ends: an end mark before white space, and a line break or, in wrapped texts, a blank line.
+#: Where a sentence ends: an end mark before white space, and a line break or, in wrapped texts, a line without letters
+#: or digits. That is a blank line, also in a comment.
 LINE_END = r"\n+|(?<=[.!?;:])\s+"
-WRAPPED_END = r"\n\s*\n|(?<=[.!?;:])\s+"
+WRAPPED_END = r"\n[^A-Za-z0-9\n]*\n|(?<=[.!?;:])\s+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -111,11 +112,9 @@ def recognise_licences(docs: DataFrame, sentences: dict[str, list[str]] | None =
     """
     plain, patterns = known_parts(sentences or SENTENCES)
     known = F.create_map(*[F.lit(x) for pair in plain.items() for x in pair])
-    longest = 2 * max(map(len, plain))  # punctuation and line breaks lengthen a sentence
 
     def identifiers(end: str) -> Column:
-        parts = F.filter(F.split("text", end), lambda s: F.length(s) <= longest)
-        return F.array_compact(F.transform(parts, lambda s: known[normalised(s)]))
+        return F.array_compact(F.transform(F.split("text", end), lambda s: known[normalised(s)]))
 
     def names(found: Column) -> list[Column]:
         line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))

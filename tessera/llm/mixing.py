@@ -60,6 +60,22 @@ def word_count(text: Column) -> Column:
     return F.greatest(F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")), F.lit(1)).cast("long")
 
 
+class SourcePlan:
+    """Weights and passes of a closed list of sources; ``totals`` has a row with ``source, tokens`` for each."""
+
+    def __init__(self, totals: list, max_repetition: float, target_entropy: float | None = None):
+        self.totals = totals
+        self.tokens = [float(r["tokens"]) for r in totals]
+        self.weights = tempered(self.tokens, fit_exponent(self.tokens, max_repetition, target_entropy))
+        self.passes = repetitions(self.tokens, self.weights)
+
+    def value(self, source: Column, values: list) -> Column:
+        """The value of the row's source, from a literal map."""
+        pairs = [x for r, v in zip(self.totals, values, strict=True) if r["source"] is not None for x in (F.lit(r["source"]), F.lit(v))]
+        of_null = next((v for r, v in zip(self.totals, values, strict=True) if r["source"] is None), None)
+        return F.when(source.isNull(), F.lit(of_null)).otherwise(F.create_map(*pairs)[source] if pairs else F.lit(None))
+
+
 def mix_sources(docs: DataFrame, source: Column | None = None, tokens: Column | None = None,
                 max_repetition: float = 2.0, target_entropy: float | None = None, block_tokens: int = 1_000_000,
                 seed: int = 0, rows_per_slice: int = 2_000, id_col: str = "doc_id") -> DataFrame:
@@ -82,16 +98,11 @@ def mix_sources(docs: DataFrame, source: Column | None = None, tokens: Column |
     if not totals:
         return docs.sparkSession.createDataFrame(
             [], f"doc_id {kind}, source string, n_tokens long, pass int, block long, position long")
-    sizes = [float(r["tokens"]) for r in totals]
-    weights = tempered(sizes, fit_exponent(sizes, max_repetition, target_entropy))
-    passes = repetitions(sizes, weights)
+    plan = SourcePlan(totals, max_repetition, target_entropy)
+    sizes, weights, passes = plan.tokens, plan.weights, plan.passes
 
     def per_source(values: list) -> Column:
-        """The value of the row's source, from a literal map."""
-        pairs = [x for r, v in zip(totals, values, strict=True) if r["source"] is not None for x in (F.lit(r["source"]), F.lit(v))]
-        of_null = next((v for r, v in zip(totals, values, strict=True) if r["source"] is None), None)
-        known = F.create_map(*pairs)[F.col("source")] if pairs else F.lit(None)
-        return F.when(F.col("source").isNull(), F.lit(of_null)).otherwise(known)
+        return plan.value(F.col("source"), values)
 
     slices = per_source([r["n"] // rows_per_slice + 1 for r in totals])
     drawn = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil(per_source(passes) - 1e-9).cast("int") - 1)))
@@ -115,11 +126,27 @@ def mix_sources(docs: DataFrame, source: Column | None = None, tokens: Column |
         F.xxhash64("draw", F.lit("order")).alias("position"))
 
 
-def mixed_documents(docs: DataFrame, max_repetition: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source") -> DataFrame:
-    """``docs`` with as many rows of every document as the mix draws it, all columns unchanged."""
-    key = F.xxhash64(F.col(id_col).cast("string"), text_col)
-    drawn = mix_sources(docs.withColumn("_key", key), F.col(source_col), word_count(F.col(text_col)), max_repetition, id_col="_key")
-    times = drawn.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").cast("int").alias("_times"))
-    rows = docs.withColumn("_key", key).dropDuplicates(["_key"]).join(times, "_key")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, max_repetition: float = 2.0, block_tokens: int = 1_000_000, seed: int = 0,
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as the mix draws them: each row once or more, in the order of training blocks, all columns unchanged.
+
+    Where a pass puts a row is a hash of the row's id and text, so rows are drawn where they lie, without a join.
+    Blocks so hold ``block_tokens`` tokens on average, and the passes of one document lie in blocks far apart. Written
+    files hold neighbouring blocks. Rows with a null source are a source of their own, null and empty texts count as one
+    token, and every row is drawn at least once, rows that repeat an id and text too. An empty table stays empty.
+    """
+    source, tokens = F.col(source_col).cast("string"), word_count(F.col(text_col))
+    totals = docs.groupBy(source.alias("source")).agg(F.sum(tokens).alias("tokens")).collect()
+    if not totals:
+        return docs
+    plan = SourcePlan(totals, max_repetition)
+    # Rows travel as one column, so that theirs cannot clash with those added here.
+    rows = docs.select(
+        F.struct("*").alias("row"), F.xxhash64(F.col(id_col).cast("string"), text_col).alias("key"),
+        plan.value(source, plan.passes).alias("passes"),
+        plan.value(source, [t / (w * block_tokens) for t, w in zip(plan.tokens, plan.weights, strict=True)]).alias("blocks"))
+    drawn = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("passes") - 1e-9).cast("int") - 1)))
+    place = F.pmod(F.xxhash64("key", "pass", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = drawn.withColumn("at", F.col("pass") + place).filter((F.col("pass") == 0) | (F.col("at") < F.col("passes")))
+    order = [F.floor(F.col("at") * F.col("blocks")), F.xxhash64("key", "at")]
+    return drawn.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

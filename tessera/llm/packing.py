@@ -1,6 +1,7 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-Documents are dealt into shards of the same language. Each shard has an inverted index of its token ids with
+Documents are sorted by a sketch of their vocabulary, the words with the smallest hashes, so that those with many
+words in common come together, the closer the larger the table. They are cut into shards in this order. Each shard has an inverted index of its token ids with
 BM25 weights. A document starts a sequence, and the unused documents that match it best fill the rest. A
 document that does not fit is cut, and its rest starts the next sequence, so full sequences have no padding.
 What is left at the end of a task becomes sequences whose lengths are powers of two, which need none either.
@@ -152,6 +153,12 @@ class Packer:
                     self.sequence, self.filled, room = self.sequence + 1, 0, 1 << (left.bit_length() - 1)
 
 
+def vocabulary_sketch(text: Column, size: int = 4) -> Column:
+    """The smallest ``size`` hashes of the words of a text: two texts agree in the first as often as their words do."""
+    words = F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w))
+    return F.slice(F.array_sort(F.array_distinct(words)), 1, size)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2,
                    shard_documents: int = 256, shard_tokens: int = 2_000_000, near: list[Column] | None = None,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,8 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end
     keys = [f"near_{i}" for i in range(len(near))]
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        *[c.cast("string").alias(k) for c, k in zip(near, keys, strict=True)],
-                       F.xxhash64(F.col(id_col).cast("string"), F.substring(text_col, 1, 200)).alias("mixed"))
-    order = [*keys, "mixed"]
+                       vocabulary_sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("sketch"))
+    order = [*keys, "sketch"]
     dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id", "text").select("doc_id", "text")
     end = np.array([end_id], ID_TYPE).tobytes()
 

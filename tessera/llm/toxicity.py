@@ -3,8 +3,9 @@
 Words and their beginnings get smoothed log-odds of standing in toxic texts: the prior of a longer beginning
 is a Dirichlet prior centred on the rate of the shorter one, down to the rate of all words, so that rare
 inflections inherit what their stem shows. A linear-time scan then finds every maximal segment of a text
-whose scores sum up highest. Since longer texts reach higher best sums by chance, a sum is turned into an
-extreme-value probability before a logistic curve, fitted on the same labelled rows, makes it a score.
+whose scores sum up highest. Since longer texts reach higher sums by chance, the sums of the best passages are
+turned into an extreme-value probability that several clean passages are this good together (Karlin and Altschul,
+1993), before a logistic curve, fitted on the same labelled rows, makes it a score.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BEGINNINGS = (3, 4, 5, 6, 7, 8)
 END = "$"
 #: Passages are told from this score on.
 NOTABLE = 0.3
+#: Minus the log of the chance from which on a passage adds to a better one: one in twenty clean texts has such a one.
+SIGNIFICANT = 3.0
 
 
 @dataclass
@@ -57,13 +60,28 @@ class ToxicityModel:
             known[w] = self.word_score(w)
         return maximal_segments([known[w] for w in words])
 
-    def chance(self, best: float, n_words: int) -> float:
-        """Minus the log of the chance that a clean text of ``n_words`` words reaches ``best``."""
-        rate = self.spread * max(n_words, 1) * math.exp(-self.decay * best)
-        return -math.log(max(-math.expm1(-rate), 1e-300)) if rate > 1e-12 else -math.log(max(rate, 1e-300))
+    def chance(self, sums: list[float], n_words: int) -> float:
+        """Minus the log of the chance that a clean text of ``n_words`` words has passages with such ``sums``.
 
-    def score(self, best: float, n_words: int) -> float:
-        z = self.slope * min(self.chance(best, n_words), 60.0) + self.offset
+        Tried are the best passage, the best two, and so on, as long as each is significant alone; each further one
+        must make up for the choice.
+        """
+        common = math.log(self.spread * max(n_words, 1))
+        best, total = 0.0, 0.0
+        for r, s in enumerate(sorted(sums, reverse=True), 1):
+            total += self.decay * s - common
+            if r == 1:
+                rate = math.exp(-min(max(total, -500.0), 500.0))
+                best = -math.log(max(-math.expm1(-rate), 1e-300)) if rate > 1e-12 else -math.log(max(rate, 1e-300))
+            elif self.decay * s < common + SIGNIFICANT:
+                break
+            elif total > r:
+                orders = math.lgamma(r + 1) + math.lgamma(r)
+                best = max(best, total - (r - 1) * math.log(total) + orders - r * math.log(2))
+        return best
+
+    def score(self, sums: list[float], n_words: int) -> float:
+        z = self.slope * min(self.chance(sums, n_words), 60.0) + self.offset
         return 1.0 / (1.0 + math.exp(-max(min(z, 500.0), -500.0)))
 
 
@@ -136,8 +154,8 @@ def train(labelled: DataFrame, max_features: int = 50_000, prior: float = 20.0,
     return model
 
 
-def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tuple[float, int, float, list[dict]]:
-    """The best sum, the number of words, the score and the toxic passages of a text.
+def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tuple[list[float], int, float, list[dict]]:
+    """The sums of all segments, the number of words, the score and the toxic passages of a text.
 
     Every word counts at each of its places, so a passage is found even if its words stood in the text before.
     """
@@ -145,44 +163,45 @@ def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tup
         known.clear()
     words = WORD.findall(text)
     segments = model.segments(words, known)
-    best = max((s for s, _, _ in segments), default=0.0)
-    score = model.score(best, len(words))
+    sums = [s for s, _, _ in segments]
+    score = model.score(sums, len(words))
     passages = []
     if score >= NOTABLE:
         spans = [m.span() for m in WORD.finditer(text)]
         passages = [{"start": spans[a][0], "end": spans[b - 1][1], "sum": s} for s, a, b in segments
-                    if model.score(s, len(words)) >= NOTABLE]
-    return best, len(words), score, passages
+                    if model.score([s], len(words)) >= NOTABLE]
+    return sums, len(words), score, passages
 
 
 def best_segments(rows: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
-    """``keep, best, words, score, passages`` of each row's ``text`` (see :func:`scored_text`)."""
+    """``keep, sums, words, score, passages`` of each row's ``text`` (see :func:`scored_text`)."""
     prepare_workers(rows.sparkSession)
     kind = rows.schema[keep].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        kinds = [pa.float64(), pa.int64(), pa.float64(),
+        kinds = [pa.list_(pa.float64()), pa.int64(), pa.float64(),
                  pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("sum", pa.float64())]))]
         for batch in batches:
             out = [scored_text(model, value.as_py() or "", known) for value in batch.column(1)]
             columns = [pa.array([o[i] for o in out], t) for i, t in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[keep, "best", "words", "score", "passages"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[keep, "sums", "words", "score", "passages"])
 
     return rows.select(keep, "text").mapInArrow(
-        scan, f"{keep} {kind}, best double, words long, score double, "
+        scan, f"{keep} {kind}, sums array<double>, words long, score double, "
               "passages array<struct<start: long, end: long, sum: double>>")
 
 
 def calibrate(model: ToxicityModel, rows: DataFrame) -> None:
     """Fit the extreme-value law to the best sums of clean texts, and the logistic curve to all of them."""
-    seen = best_segments(rows, model, "toxic").select("toxic", "best", "words").collect()  # as many as were labelled
-    y, best, words = (np.array([r[k] for r in seen], float) for k in ("toxic", "best", "words"))
+    seen = best_segments(rows, model, "toxic").select("toxic", "sums", "words").collect()  # as many as were labelled
+    y, words = (np.array([r[k] for r in seen], float) for k in ("toxic", "words"))
+    best = np.array([max(r["sums"], default=0.0) for r in seen])
     clean = best[y == 0]
     # Gumbel by moments; the location gives the number of chances per word.
     model.decay = math.pi / math.sqrt(6) / max(float(clean.std()), 0.25)
     model.spread = math.exp(model.decay * float(clean.mean()) - np.euler_gamma) / float(words[y == 0].mean())
-    x = np.minimum([model.chance(b, w) for b, w in zip(best, words, strict=True)], 60.0)
+    x = np.minimum([model.chance(r["sums"], r["words"]) for r in seen], 60.0)
     a, b = 0.5, -3.0
     for _ in range(50):  # Newton steps with a small ridge
         p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
