@@ -39,8 +39,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of all documents in sequences of 4,096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pieces of all documents in sequences of 4,096 tokens, packed within the training blocks that a file holds."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), near=[F.input_file_name()])
 
 
 STAGES = [
