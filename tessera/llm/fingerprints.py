@@ -1,9 +1,10 @@
 """Document fingerprints: a Merkle tree over sections and paragraphs.
 
-A text splits into sections at blank lines, a section into paragraphs at line breaks, and a paragraph into
-pieces of bounded length, the leaves. Each node's hash covers its children, so equal roots mean equal texts,
-and descending only into differing nodes finds the edited paragraphs. All of it is built from Spark SQL
-functions; no Python code runs on the executors.
+A text splits into sections at blank lines, and a section into paragraphs at line breaks. The hash of a paragraph
+covers its text, and that of any node above covers the hashes below it, so equal roots mean equal texts, and
+descending only into differing nodes finds the edited paragraphs. Under each paragraph hang small hashes of its
+pieces, which tell how alike two texts are. Pieces end where certain letters end a word, so an insertion changes only
+those near it. All of it is built from Spark SQL functions; no Python code runs on the executors.
 """
 
 from __future__ import annotations
@@ -15,22 +16,27 @@ from pyspark.sql import functions as F
 
 from tessera.llm.corpus import texts
 
-#: Code points in a leaf.
-PIECE_CHARS = 24
+#: A piece: 12 to 48 characters up to a word that ends with one of these letters; else what is left, or 48 characters.
+PIECE = r"(?s).{12,46}?[adegilnrt]\s|.{1,48}"
 
 
-def merkle_tree(text: Column, piece_chars: int = PIECE_CHARS) -> Column:
+def covering(nodes: Column) -> Column:
+    """The hash of a node from the hashes of the ``nodes`` below it."""
+    return F.sha2(F.array_join(F.transform(nodes, lambda n: n["hash"]), ",").cast("binary"), 256)
+
+
+def merkle_tree(text: Column, piece: str = PIECE) -> Column:
     """``array<struct<hash, paragraphs: array<struct<hash, pieces: array<int>>>>>``, one struct per section."""
 
     def paragraph(p: Column) -> Column:
-        pieces = F.transform(F.regexp_extract_all(p, F.lit(f"(?s).{{1,{piece_chars}}}"), F.lit(0)), lambda x: F.hash(x))
-        return F.struct(F.xxhash64(p).alias("hash"), pieces.alias("pieces"))
+        pieces = F.transform(F.regexp_extract_all(p, F.lit(piece), F.lit(0)), lambda x: F.hash(x))
+        return F.struct(F.sha2(p.cast("binary"), 256).alias("hash"), pieces.alias("pieces"))
 
-    def section(s: Column) -> Column:
-        below = F.transform(F.split(s, "\n"), paragraph)
-        return F.struct(F.xxhash64(s).alias("hash"), below.alias("paragraphs"))
+    def section(below: Column) -> Column:
+        return F.struct(covering(below).alias("hash"), below.alias("paragraphs"))
 
-    return F.transform(F.split(text, "\n\n"), section)
+    paragraphs = F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), paragraph))
+    return F.transform(paragraphs, section)
 
 
 def leaves(tree: Column) -> Column:
@@ -38,12 +44,12 @@ def leaves(tree: Column) -> Column:
     return F.flatten(F.flatten(F.transform(tree, lambda s: F.transform(s["paragraphs"], lambda p: p["pieces"]))))
 
 
-def fingerprint_text(text: Column, tree: Column) -> Column:
+def fingerprint_text(tree: Column) -> Column:
     """The tree as one string: the root, then its sections parted by ``/``, paragraphs by ``.``, leaves in hex."""
     leaf = lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
     paragraph = lambda p: F.array_join(F.transform(p["pieces"], leaf), "")
     section = lambda s: F.array_join(F.transform(s["paragraphs"], paragraph), ".")
-    return F.concat(F.sha2(text.cast("binary"), 256), F.lit(":"), F.array_join(F.transform(tree, section), "/"))
+    return F.concat(covering(tree), F.lit(":"), F.array_join(F.transform(tree, section), "/"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -123,8 +129,8 @@ def fingerprint_documents(docs: DataFrame, buckets: int | None = None, id_col: s
                        leaves(merkle_tree(F.col("next_text"))).alias("next_leaves"))
     return rows.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint_text(F.col("text"), F.col("tree")).alias("fingerprint"),
-        fingerprint_text(F.col("edited"), F.col("edited_tree")).alias("edited_fingerprint"),
+        fingerprint_text(F.col("tree")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_tree")).alias("edited_fingerprint"),
         likeness(leaves(F.col("tree")), leaves(F.col("edited_tree"))).alias("near_edited"),
         likeness(leaves(F.col("tree")), F.col("next_leaves")).alias("near_next"),
         differing_paragraphs(F.col("tree"), F.col("edited_tree")).alias("edited_paragraphs"))

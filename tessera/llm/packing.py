@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import prepare_workers
+from tessera.llm.corpus import prepare_workers, stored
 
 #: Little-endian unsigned 32-bit ids.
 ID_TYPE = np.dtype("<u4")
@@ -153,10 +153,11 @@ class Packer:
                     self.sequence, self.filled, room = self.sequence + 1, 0, 1 << (left.bit_length() - 1)
 
 
-def vocabulary_sketch(text: Column, size: int = 4) -> Column:
-    """The smallest ``size`` hashes of the words of a text: two texts agree in the first as often as their words do."""
-    words = F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w))
-    return F.slice(F.array_sort(F.array_distinct(words)), 1, size)
+def vocabulary_sketch(ids: np.ndarray, size: int = 4) -> list[int]:
+    """The smallest ``size`` hashes of the distinct ids: two texts agree in the first as often as in their words."""
+    hashes = np.unique(ids).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(1)
+    return np.sort(np.partition(hashes, size)[:size] if len(hashes) > size else hashes).tolist()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2,
@@ -173,15 +174,26 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end
     prepare_workers(docs.sparkSession)
     near = near if near is not None else [F.col("lang")] if "lang" in docs.columns else []
     keys = [f"near_{i}" for i in range(len(near))]
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       *[c.cast("string").alias(k) for c, k in zip(near, keys, strict=True)],
-                       vocabulary_sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("sketch"))
-    order = [*keys, "sketch"]
-    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id", "text").select("doc_id", "text")
     end = np.array([end_id], ID_TYPE).tobytes()
+    rows = docs.select(F.col(id_col).alias("doc_id"), *[c.cast("string").alias(k) for c, k in zip(near, keys, strict=True)],
+                       F.xxhash64(F.col(id_col).cast("string")).alias("spread"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer_file).encode
+        for batch in batches:
+            ids = [encode(t.as_py()) + end for t in batch.column("text")]
+            sketches = [vocabulary_sketch(np.frombuffer(i, ID_TYPE)) for i in ids]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sketches, pa.list_(pa.int64())), pa.array(ids, pa.binary())],
+                                             names=[*batch.schema.names[:-1], "sketch", "ids"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    # Written once: finding the borders of the ranges reads the rows before they are dealt.
+    tokenised = stored(rows.mapInArrow(tokenise, f"{kinds}, sketch array<long>, ids binary"))
+    # Copies of a text have one sketch; the hash of their id lets a border fall between them.
+    order = [*keys, "sketch", "spread"]
+    dealt = tokenised.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id", "ids").select("doc_id", "ids")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         held: dict[int, tuple[object, bytes]] = {}  # documents with pieces that are not sent yet
         shard: list[np.ndarray] = []
@@ -205,7 +217,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end
         for batch in batches:
             id_type = batch.column(0).type
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(value.as_py()) + end
+                ids = value.as_py()
                 held[count] = (key, ids)
                 shard.append(np.frombuffer(ids, ID_TYPE))
                 count, tokens = count + 1, tokens + len(shard[-1])
