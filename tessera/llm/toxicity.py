@@ -159,7 +159,7 @@ def scored_text(model: ToxicityModel, text: str, known: dict[str, float]) -> tup
 
     Every word counts at each of its places, so a passage is found even if its words stood in the text before.
     """
-    if len(known) > 400_000:
+    if len(known) > 150_000:
         known.clear()
     words = WORD.findall(text)
     segments = model.segments(words, known)
