@@ -213,11 +213,13 @@ def chosen_texts(nodes: DataFrame, rows: DataFrame, first: DataFrame) -> DataFra
     return chosen.dropDuplicates(["doc_id", "node"]).select("node", "text")
 
 
-def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: links of at least ``threshold`` that connect all texts of a group that are alike.
+def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame, threshold: float,
+          later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, b``: links of at least ``threshold`` that connect all texts of a group that are alike; and ``node, text``.
 
     ``seats`` says which texts meet (see :func:`spread`). Texts move only to groups where they have an open pair,
-    and pairs that other links of the group connect already are not aligned.
+    and pairs that other links of the group connect already are not aligned. All texts are searched once for those
+    needed here and those of the nodes in ``later``.
     """
     traits = keys.select("node", "size", "counts", "keys", F.xxhash64("label").alias("label"))
     columns = ["group", "node", "band", "size", "counts", "keys", "label"]
@@ -247,11 +249,11 @@ def links(seats: DataFrame, keys: DataFrame, rows: DataFrame, first: DataFrame,
             yield pa.RecordBatch.from_arrays([node.take(pa.array(ends[:, 0])), node.take(pa.array(ends[:, 1]))], names=["a", "b"])
 
     open_rows = stored(met.mapInArrow(narrow, met.schema))
-    bodies = chosen_texts(open_rows, rows, first)
+    bodies = stored(chosen_texts(open_rows.select("node").union(later.select("node")), rows, first))
     # Aligning takes long for few bytes, so the number of tasks follows the rows.
     dealt = (open_rows.join(bodies, "node").select(*columns, "text").repartition(open_rows.count() // 2_000 + 8, "group")
              .sortWithinPartitions("group").select(*columns, word_hashes(F.col("text")).alias("words")))
-    return stored(dealt.mapInArrow(align, "a binary, b binary"))
+    return stored(dealt.mapInArrow(align, "a binary, b binary")), bodies
 
 
 def shingle_lists(table: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -306,13 +308,16 @@ def sharing_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(ends) for ends in zip(*found))
 
 
-def rare_links(nodes: DataFrame, labels: DataFrame, rows: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
+def rare_links(nodes: DataFrame, labels: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """``a, b``: all links of at least ``threshold`` between texts in ``nodes`` that have different ``labels``.
 
+    ``bodies`` holds their texts (``node, text``).
+
     Two alike texts share one of the rarest shingles of both (a prefix filter), so texts meet at their rare shingles
     only, and what very many texts have in common brings none of them together. No link is lost.
     """
-    bodies = stored(chosen_texts(nodes, rows, first).join(labels.select("node", F.xxhash64("label").alias("label")), "node"))
+    bodies = stored(bodies.join(nodes.select("node").distinct(), "node")
+                    .join(labels.select("node", F.xxhash64("label").alias("label")), "node"))
     bodies = bodies.select("node", "label", word_hashes(F.col("text")).alias("words"))
     common = common_shingles(bodies)
 
@@ -390,12 +395,14 @@ def text_classes(rows: DataFrame, threshold: float, bands: int, picks: int) -> D
         return members, stored(buckets.filter((F.col("n") > least) & (F.col("low") != F.col("high"))).select("bucket", "n"))
 
     alone = keys.withColumn("label", F.col("node"))
-    found = links(spread(*shared(alone, 1)), alone, rows, first, threshold)
+    members, buckets = shared(alone, 1)
+    crowded = members.join(buckets.filter(F.col("n") > BLOCK), "bucket", "left_semi")
+    found, bodies = links(spread(members, buckets), alone, rows, first, threshold, later=crowded)
     labels = components(found)
     joined = stored(keys.join(labels, "node", "left").select("node", "keys", F.coalesce("label", "node").alias("label")))
     members, large = shared(joined, BLOCK)
     if not large.isEmpty():
-        more = rare_links(members.join(large, "bucket", "left_semi"), joined, rows, first, threshold)
+        more = rare_links(members.join(large, "bucket", "left_semi"), joined, bodies, threshold)
         if not more.isEmpty():
             labels = components(found.union(more))
     return stored(first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
