@@ -39,7 +39,7 @@ class WordIds(dict):
     the tokenizer once, bare letters through its merges alone; at most ``max_words`` are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 250_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
