@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.store import TableStore
+from tessera.sources.store import BucketedTable, TableStore
 
 
 def latest_per_key(batch: DataFrame, key: list[str], order: list[str] | None = None) -> DataFrame:
@@ -19,20 +20,24 @@ def latest_per_key(batch: DataFrame, key: list[str], order: list[str] | None = N
     return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def upsert(store: TableStore, name: str, batch: DataFrame, key: list[str], order: list[str] | None = None,
-           version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into stored table ``name`` by ``key``: batch rows replace stored rows with the same key.
+def upsert(table: BucketedTable, batch: DataFrame, key: list[str], bucket: Column,
+           order: list[str] | None = None) -> DataFrame:
+    """Merge ``batch`` into ``table`` by ``key``: its rows replace stored rows of the same key.
 
-    The new version is (stored rows whose key is not in the batch) + (the batch, one row per key), written
-    and committed atomically, so merging the same batch twice leaves the same rows. ``version`` pins the
-    version number (a stream batch id), which makes a retried write overwrite its own earlier attempt.
+    Only the buckets that the batch touches are written again, and all of them are committed at once.
+    ``bucket`` is an integer computed from the key alone, the same in every merge. With ranges of a growing id, a batch
+    of new and recent rows leaves all older ranges as they are. Null keys count as equal, so that a rerun adds nothing.
     """
-    fresh = latest_per_key(batch, key, order)
-    if store.exists(name):
-        kept = store.read(name).join(fresh.select(*key), key, "left_anti")
-        fresh = kept.unionByName(fresh)
-    store.write_version(name, fresh, version=version)
-    return store.read(name)
+    fresh = latest_per_key(batch, key, order).withColumn(table.bucket_col, bucket.cast("int"))
+    current = table.current_version()
+    if current is None:
+        table.commit(1, fresh, None, None)
+    else:
+        touched = sorted(r[0] for r in fresh.select(table.bucket_col).distinct().collect())
+        stored, new = table.read(current, touched).alias("stored"), fresh.select(*key).alias("new")
+        same = reduce(Column.__and__, [F.col(f"stored.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key])
+        table.commit(current + 1, stored.join(new, same, "left_anti").unionByName(fresh), touched, current)
+    return table.read().drop(table.bucket_col)
 
 
 def refresh_table(store: TableStore, name: str, build: Callable[[], DataFrame], trigger: str,

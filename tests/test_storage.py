@@ -20,17 +20,31 @@ def _store(spark):
 
 
 def test_upsert_rerun_is_a_no_op_and_later_batches_replace(spark, sf01):
-    store = _store(spark)
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="tessera-items-"), "items", "id_range")
+    id_range = F.floor(F.col("id") / 500)
     items = spark.read.parquet(f"{sf01}/shop_order_items.parquet")
-    first = sorted(map(tuple, upsert(store, "items", items, ["id"]).collect()))
-    again = sorted(map(tuple, upsert(store, "items", items, ["id"]).collect()))
+    first = sorted(map(tuple, upsert(table, items, ["id"], id_range).collect()))
+    again = sorted(map(tuple, upsert(table, items, ["id"], id_range).collect()))
     assert first == again and len(first) == items.select("id").distinct().count()
     changed = items.limit(3).withColumn("status", F.lit("Refunded"))
-    after = upsert(store, "items", changed, ["id"])
+    after = upsert(table, changed, ["id"], id_range)
     assert after.count() == len(first)
     assert after.filter(F.col("status") == "Refunded").count() == changed.select("id").distinct().count()
 
 
+def test_merge_rewrites_only_the_ranges_of_its_keys(spark):
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="tessera-ranges-"), "items", "id_range")
+    merge = lambda rows: sorted(map(tuple, upsert(
+        table, spark.createDataFrame(rows, "id long, status string"), ["id"], F.coalesce(F.floor(F.col("id") / 10), F.lit(-1))).collect()), key=repr)
+    # made-up items, some repeated and some without an id
+    first = [(1, "sold"), (1, "sold"), (12, "sold"), (25, None), (None, "lost"), (None, "lost")]
+    want = sorted(set(first), key=repr)
+    assert merge(first) == want and merge(first) == want
+    assert merge([(12, "returned"), (31, "sold")]) == sorted({*want, (12, "returned"), (31, "sold")} - {(12, "sold")}, key=repr)
+    assert table.manifest(3)["buckets"] == {"-1": 2, "0": 2, "1": 3, "2": 2, "3": 3}
+    assert len(merge([])) == 5
+
+
 def test_refresh_skips_when_fresh_and_rebuilds_on_change(spark, sf01):
     store = _store(spark)
     items = spark.read.parquet(f"{sf01}/shop_order_items.parquet")
