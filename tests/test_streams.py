@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.plans import streams
 from tessera.sources.store import BucketedTable
 from tessera.streaming import jobs as Z
 
@@ -88,3 +89,16 @@ def test_scoring_stream_equals_batch_scoring_across_restarts(spark, sf01):
     want = Z.score_sessions(model, spark.read.parquet(src))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.filter((F.col("predicted_label") == 1) != (F.col("probability") >= 0.5)).count() == 0
+
+
+def _as_folder(spark, root: str, name: str) -> str:
+    """A new root that holds table ``name`` as a folder of several files."""
+    new = tempfile.mkdtemp(prefix="tessera-folders-")
+    spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{new}/{name}.parquet")
+    return new
+
+
+def test_inspection_stream_reads_tables_stored_as_folders(spark, sf01):
+    got = streams.inspection_results_stream(spark, _as_folder(spark, sf01, "inspection_log"))
+    want = Z.latest_results(spark.read.parquet(f"{sf01}/inspection_log.parquet")).select(*Z.RESULT_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
