@@ -102,3 +102,12 @@ def test_inspection_stream_reads_tables_stored_as_folders(spark, sf01):
     got = streams.inspection_results_stream(spark, _as_folder(spark, sf01, "inspection_log"))
     want = Z.latest_results(spark.read.parquet(f"{sf01}/inspection_log.parquet")).select(*Z.RESULT_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_scoring_stream_reads_tables_stored_as_folders(spark, sf01):
+    from tessera.plans import web
+
+    root = _as_folder(spark, sf01, "web_sessions")
+    model, _ = web.stored_purchase_model(spark, root)
+    want = Z.score_sessions(model, spark.read.parquet(f"{root}/web_sessions.parquet"))
+    assert sorted(map(tuple, streams.purchase_scoring_stream(spark, root).collect())) == sorted(map(tuple, want.collect()))
