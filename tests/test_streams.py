@@ -111,3 +111,9 @@ def test_scoring_stream_reads_tables_stored_as_folders(spark, sf01):
     model, _ = web.stored_purchase_model(spark, root)
     want = Z.score_sessions(model, spark.read.parquet(f"{root}/web_sessions.parquet"))
     assert sorted(map(tuple, streams.purchase_scoring_stream(spark, root).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_index_stream_reads_tables_stored_as_folders(spark, sf01):
+    got = streams.vector_index_update_stream(spark, _as_folder(spark, sf01, "embeddings"))
+    want = spark.read.parquet(f"{sf01}/embeddings.parquet").filter("embedding IS NOT NULL")
+    assert sorted((r.vec_id, r.embedding) for r in got.collect()) == sorted((r.vec_id, r.embedding) for r in want.collect())
