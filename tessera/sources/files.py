@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.store import HadoopPath
-
 #: Leading bytes ("magic numbers") of the accepted image formats.
 PNG_MAGIC = bytes([0x89, 0x50, 0x4E, 0x47, 0x0D, 0x0A, 0x1A, 0x0A])
 JPEG_MAGIC = bytes([0xFF, 0xD8, 0xFF])
@@ -32,6 +33,11 @@ def load_images(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
             .select("path", "length", "kind", "content"))
 
 
+def _plain_path(uri: str) -> str:
+    """The path of a listed file as the binary-file source writes it."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+
+
 def pack_folders(spark: SparkSession, root: str) -> DataFrame:
     """Pack the text files of each folder below ``root`` into one text, each under a header with its name.
 
@@ -41,9 +47,10 @@ def pack_folders(spark: SparkSession, root: str) -> DataFrame:
     that begin with a dot or an underscore are left out.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "content")
-    # Spark passes over files without content, so these are listed apart.
-    empty = [(path, b"") for path in HadoopPath(spark, root).empty_files() if path.split("/")[-1][0] not in "._"]
-    files = files.union(spark.createDataFrame(empty, files.schema))
+    # Spark lists files without content but passes over them when it reads, so these are added.
+    listed = spark.createDataFrame([(_plain_path(uri),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti")
+    files = files.union(empty.select("path", F.lit(b"").alias("content")))
     text = F.col("content").cast("string")
     is_text = F.is_valid_utf8(text) & ~F.contains(text, F.lit("\0"))
     name = F.element_at(F.split("path", "/"), -1)

@@ -24,3 +24,12 @@ def test_images_are_told_by_their_leading_bytes(spark, tmp_path):
     for name, content in {"a.txt": b"\x89PNG\r\n\x1a\n...", "b.png": b"GIF89a", "c.png": b"\xff\xd8\xff.", "d.png": b""}.items():
         (tmp_path / name).write_bytes(content)
     assert {(r.path.split("/")[-1], r.kind) for r in load_images(spark, str(tmp_path)).collect()} == {("a.txt", "png"), ("c.png", "jpeg")}
+
+
+def test_empty_files_are_listed_as_spark_lists_the_rest(spark, tmp_path):
+    for folder in ("a b+c%41", "_old"):
+        (tmp_path / folder).mkdir()
+        for name, text in (("x+%20 é", ""), ("y %", "text"), ("_z", "")):
+            (tmp_path / folder / name).write_text(text)
+    got = pack_folders(spark, str(tmp_path)).collect()
+    assert [(r.folder, r.file_index, r.text_files) for r in got] == [("a b+c%41", ["x+%20 é", "y %"], 2)]
