@@ -83,3 +83,19 @@ def test_equal_wide_vectors_tie_exactly(spark):
     first = {q: n for q, n in got.items() if q < 40}
     # All copies score alike, so the smallest ids come first, with or without the query itself.
     assert all(n == sorted(n) and max(n) <= 5 for n in first.values())
+
+
+def test_index_search_copies_queries_per_block_not_per_cell(spark, sf01, monkeypatch):
+    emb = spark.read.parquet(f"{sf01}/embeddings.parquet")
+    index, centroids, max_norm = V.build_index(emb, cells=12)
+    copies, nearest = [], V.nearest_cells
+    monkeypatch.setattr(V, "nearest_cells", lambda *a, **b: copies.append(a[3]) or nearest(*a, **b))
+    found = V.search_index(index, emb, centroids, max_norm, 5, 9)
+    assert copies == [1]
+    kept = index.select("vec_id", "embedding", "cell").toPandas()
+    cells = nearest(V.usable(emb), centroids, max_norm, 9).toPandas().groupby("vec_id")["cell"].agg(set)
+    vectors = np.stack(kept["embedding"]).astype(float)
+    got = found.toPandas().groupby("query_id")["neighbor_id"].agg(set)
+    for at, row in enumerate(kept["vec_id"]):
+        score = np.where(kept["cell"].isin(cells[row]), vectors @ vectors[at], -np.inf)
+        assert got[row] == set(kept["vec_id"].to_numpy()[np.argsort(-score)[:5]])
