@@ -99,3 +99,9 @@ def test_index_search_copies_queries_per_block_not_per_cell(spark, sf01, monkeyp
     for at, row in enumerate(kept["vec_id"]):
         score = np.where(kept["cell"].isin(cells[row]), vectors @ vectors[at], -np.inf)
         assert got[row] == set(kept["vec_id"].to_numpy()[np.argsort(-score)[:5]])
+
+
+def test_blocks_of_wide_vectors_hold_fewer_rows(spark):
+    rows = spark.range(10_000)
+    narrow, wide = (V._blocks_of(rows.withColumn("dim", F.lit(d)), 16_384, 1) for d in (64, 4096))
+    assert narrow == 2 and 10_000 * 4096 / wide <= V.BLOCK_VALUES
