@@ -105,3 +105,10 @@ def test_blocks_of_wide_vectors_hold_fewer_rows(spark):
     rows = spark.range(10_000)
     narrow, wide = (V._blocks_of(rows.withColumn("dim", F.lit(d)), 16_384, 1) for d in (64, 4096))
     assert narrow == 2 and 10_000 * 4096 / wide <= V.BLOCK_VALUES
+
+
+def test_scores_held_at_a_time_do_not_grow_with_the_block():
+    for candidates in (100, 16_384, 1_000_000):
+        tiles = list(V._tiles(5_000, candidates))
+        assert sum(len(range(5_000)[t]) for t in tiles) == 5_000
+        assert max(len(range(5_000)[t]) for t in tiles) * candidates <= V.TILE_SCORES
