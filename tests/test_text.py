@@ -152,3 +152,13 @@ def test_chunk_search_keeps_large_document_ids_and_breaks_ties_in_order(spark):
     queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
     hits = R.search_chunks(queries, chunks, top_n=4).orderBy("rank")
     assert [(r.rank, r.doc_id, r.chunk_number) for r in hits.collect()] == [(1, -3, 1), (2, -3, 2), (3, big, 1), (4, big, 2)]
+
+
+def test_chunks_and_their_vectors_stay_where_they_are_made(spark, capsys):
+    docs = spark.createDataFrame([(1, "s", "word " * 500), (2, "s", None)], "doc_id long, source string, text string")
+    chunks = R.chunk_metadata(docs)
+    chunks.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Join")
+    assert sorted((r.doc_id, r.chunk_number, len(r.chunk_text)) for r in chunks.collect()) == [
+        (1, 1, 1000), (1, 2, 1000), (1, 3, 700), (2, 1, 0)]
